@@ -15,6 +15,7 @@ from courtlake.functions.columns import (
     lenient_int,
     season_phase,
     utc_day_of_epoch_ms,
+    utc_date,
     utc_from_epoch_ms,
     win_flag,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "lenient_int",
     "season_phase",
     "utc_day_of_epoch_ms",
+    "utc_date",
     "utc_from_epoch_ms",
     "win_flag",
 ]

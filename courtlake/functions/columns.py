@@ -57,6 +57,11 @@ def utc_day_of_epoch_ms(ms: Column) -> Column:
     return F.to_date(utc_from_epoch_ms(ms))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def day_from_key(key: Column) -> Column:
     """A ``YYYYMMDD`` folder key as a date; NULL when it is not a date."""
     return F.try_to_date(key, "yyyyMMdd")

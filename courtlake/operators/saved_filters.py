@@ -92,5 +92,6 @@ def tag_states(df: DataFrame, states: Sequence[tuple[int, Filters]], per_pass: i
             *[F.struct(F.lit(sid).cast("bigint").alias("state_id"), f.predicate().alias("ok")) for sid, f in chunk]
         )
         hits = F.filter(flags, lambda s: F.coalesce(s["ok"], F.lit(False)))
-        passes.append(df.select("*", F.explode(hits)["state_id"].alias("state_id")))
+        tagged = df.select("*", F.explode(hits).alias("_state"))
+        passes.append(tagged.withColumn("state_id", F.col("_state.state_id")).drop("_state"))
     return reduce(DataFrame.unionByName, passes)

@@ -1,70 +1,4 @@
--- The player-per-game table, written independently in DuckDB SQL over the raw
--- tables (game_log, box_scores, player_profiles, season_calendar). Ages are
--- taken on 2025-06-07.
-WITH raw_games AS (
-    SELECT DISTINCT SEASON_ID, TEAM_ID, TEAM_ABBREVIATION, TEAM_NAME, GAME_ID, GAME_DATE, MATCHUP, WL,
-           "MIN", PTS, FG_PCT, PLUS_MINUS, "day"
-    FROM game_log
-),
-games AS (
-    SELECT
-        TRY_CAST(TEAM_ID AS INTEGER) AS team_id,
-        TEAM_NAME AS team_name,
-        TEAM_ABBREVIATION AS team_abbreviation,
-        TRY_CAST(trunc(TRY_CAST(GAME_ID AS DOUBLE)) AS INTEGER) AS game_id,
-        strftime(make_timestamp((GAME_DATE // 1000) * 1000000), '%Y-%m-%dT%H:%M:%S') || '.000Z' AS game_date,
-        MATCHUP AS matchup,
-        TRY_CAST(trunc(PTS) AS INTEGER) AS team_pts,
-        CASE WHEN WL = 'W' THEN 1 ELSE 0 END AS win,
-        (SELECT c.game_type FROM season_calendar c
-          WHERE CAST(make_timestamp((GAME_DATE // 1000) * 1000000) AS DATE) BETWEEN c.start_date AND c.end_date
-          ORDER BY c.rule_order LIMIT 1) AS game_type,
-        NOT coalesce(contains(MATCHUP, '@'), false) AS home_game,
-        CAST(strptime("day", '%Y%m%d') AS DATE) AS "day"
-    FROM raw_games
-),
-raw_box AS (
-    SELECT DISTINCT GAME_ID, TEAM_ID, TEAM_ABBREVIATION, PLAYER_ID, PLAYER_NAME, START_POSITION, COMMENT, "MIN",
-           FGM, FGA, REB, AST, STL, BLK, "TO", PF, PTS, PLUS_MINUS, "day"
-    FROM box_scores
-),
-box AS (
-    SELECT
-        TRY_CAST(trunc(TRY_CAST(GAME_ID AS DOUBLE)) AS INTEGER) AS game_id,
-        TRY_CAST(TEAM_ID AS INTEGER) AS team_id,
-        TRY_CAST(PLAYER_ID AS INTEGER) AS player_id,
-        "MIN" AS "min",
-        TRY_CAST(trunc(REB) AS INTEGER) AS reb,
-        TRY_CAST(trunc(AST) AS INTEGER) AS ast,
-        TRY_CAST(trunc(STL) AS INTEGER) AS stl,
-        TRY_CAST(trunc(BLK) AS INTEGER) AS blk,
-        TRY_CAST(trunc(PTS) AS INTEGER) AS pts,
-        CAST(strptime("day", '%Y%m%d') AS DATE) AS "day"
-    FROM raw_box
-),
-latest_profiles AS (
-    SELECT * FROM player_profiles
-    QUALIFY row_number() OVER (PARTITION BY PERSON_ID ORDER BY fetched_at DESC) = 1
-),
-players AS (
-    SELECT
-        TRY_CAST(PERSON_ID AS INTEGER) AS player_id,
-        concat_ws(' ', FIRST_NAME, LAST_NAME) AS player_name,
-        COUNTRY AS country,
-        HEIGHT AS height,
-        TRY_CAST(trunc(TRY_CAST(WEIGHT AS DOUBLE)) AS INTEGER) AS weight,
-        TRY_CAST(trunc(SEASON_EXP) AS INTEGER) AS season_exp,
-        POSITION AS position,
-        TRY_CAST(TEAM_ID AS INTEGER) AS team_id,
-        concat_ws(' ', TEAM_CITY, TEAM_NAME) AS team_name,
-        CASE WHEN regexp_full_match(BIRTHDATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
-             THEN CAST(date_sub('month', TRY_CAST(left(BIRTHDATE, 10) AS DATE), DATE '2025-06-07') // 12 AS INTEGER)
-        END AS age
-    FROM latest_profiles
-),
-complete_days AS (
-    SELECT DISTINCT "day" FROM games INTERSECT SELECT DISTINCT "day" FROM box
-)
+-- The player-per-game table over the relations games, box and players.
 SELECT b.game_id, g.game_date, g.game_type, g.matchup, g.team_id, g.team_abbreviation, g.team_name, g.home_game,
        g.team_pts, g.win, b.player_id, p.player_name, p.position, b.pts, b.ast, b.reb, b.stl, b.blk, b."min",
        p.age, p.height, p.weight, p.country, p.season_exp, b."day"
