@@ -7,7 +7,8 @@ names. Files may use shared relations, composed in front of them by
 tables), ``complete_days``, ``usage`` (the player-per-game table, from
 ``player_games.sql``), ``filtered`` (its rows under the saved default
 filters) and ``saved_rows`` (its rows tagged with every saved filter state
-they pass, from ``saved_filter_rows.sql``). The test suite runs both sides
+they pass, from ``saved_filter_rows.sql``) and ``published`` (the serving
+table, from ``publish_documents.sql``). The test suite runs both sides
 and compares the results.
 """
 
@@ -51,6 +52,7 @@ def check_sql(name: str) -> str:
         f"usage AS ({load('player_games')}),\n"
         f"filtered AS ({_FILTERED}),\n"
         f"saved_rows AS ({load('saved_filter_rows')}),\n"
+        f"published AS ({load('publish_documents')}),\n"
         f"answer AS ({body})\n"
         "SELECT * FROM answer"
     )
