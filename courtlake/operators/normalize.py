@@ -114,7 +114,11 @@ def normalize_players(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame
     years on ``as_of`` (default: the current date) and NULL when the birth
     date is not in the full ``yyyy-MM-ddTHH:mm:ss`` form.
     """
-    latest = latest_profiles(raw)
+    # Only the fields used below are packed into the latest-row aggregate, so
+    # the scan reads no other profile column.
+    used = ("PERSON_ID", "FIRST_NAME", "LAST_NAME", "BIRTHDATE", "COUNTRY", "HEIGHT", "WEIGHT", "SEASON_EXP",
+            "POSITION", "TEAM_ID", "TEAM_CITY", "TEAM_NAME", "fetched_at")
+    latest = latest_profiles(raw.select(*used))
     return latest.select(
         C.as_int(F.col("PERSON_ID")).alias("player_id"),
         C.full_name(F.col("FIRST_NAME"), F.col("LAST_NAME")).alias("player_name"),
