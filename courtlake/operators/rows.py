@@ -29,13 +29,15 @@ def distinct_rows_keep_latest(df: DataFrame, latest: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.max(latest).alias(latest)).select(*df.columns)
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str] | str, order: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` value.
+def latest_per_key(df: DataFrame, key: Sequence[str] | str, order: Sequence[str] | str) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` value(s).
 
-    Ties on ``order`` are broken by the remaining columns, so the result does
-    not depend on partitioning. Column types must be orderable (no maps).
+    Several order columns compare left to right. Ties are broken by the
+    remaining columns, so the result does not depend on partitioning. Column
+    types must be orderable (no maps).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c != order]
-    packed = F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_latest")
+    orders = [order] if isinstance(order, str) else list(order)
+    rest = [c for c in df.columns if c not in keys and c not in orders]
+    packed = F.max(F.struct(*[F.col(c) for c in orders], *[F.col(c) for c in rest])).alias("_latest")
     return df.groupBy(*keys).agg(packed).select(*keys, "_latest.*").select(*df.columns)
