@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlake.operators import panels as P
+from courtlake.operators import standings
 from courtlake.operators.aggregates import top_k, top_k_per_group
 from courtlake.operators.filters import Filters
 from courtlake.operators.saved_filters import read_states, tag_states
 from courtlake.plans.season import Season
+from courtlake.sources.workspace import checkpointed
 
 # The time range of the one-month leaderboard: January 2025, UTC, inclusive.
 JANUARY_2025 = ("2025-01-01 00:00:00", "2025-01-31 23:59:59.999")
@@ -88,7 +90,7 @@ def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
     which cuts the lineage back to the raw tables; the nine panels then read
     that copy instead of re-running normalisation and the joins nine times.
     """
-    shared = Season(spark, folder).filtered().checkpoint(eager=True)
+    shared = checkpointed(Season(spark, folder).filtered())
     return P.dashboard_panels(shared)
 
 
@@ -158,3 +160,9 @@ def saved_filter_points_leaders(spark: SparkSession, folder: str) -> DataFrame:
     per = tagged.groupBy("state_id", "player_name").agg(F.avg("pts").alias("avg_pts"))
     return top_k_per_group(per, "state_id", "player_name", "avg_pts", P.LEADERBOARD_SIZE)
 
+
+
+def team_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular-season standings per team: games, wins, losses and win rate."""
+    season = Season(spark, folder)
+    return standings.team_standings(season.raw("game_log"), season.rules)

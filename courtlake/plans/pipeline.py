@@ -10,6 +10,7 @@ Layout under the lake root::
     formatted/players/                Parquet snapshot
     usage/player_games/day=.../       Parquet (+ landed_at bookkeeping)
     serving/usage_documents/day=.../  Parquet keyed by doc_id
+    reports/missing_box_score_days/   game days skipped for lack of box scores
 
 Each layer is one plan over all (or the selected) days, and each
 day-partitioned write replaces only the days it computes. A rerun on the
@@ -55,6 +56,9 @@ class LakePaths:
     def player_games(self) -> str:
         return f"{self.root}/usage/player_games"
 
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
+
     @property
     def serving_root(self) -> str:
         return f"{self.root}/serving"
@@ -120,7 +124,9 @@ def combine_layer(spark: SparkSession, paths: LakePaths, days: Iterable[dt.date]
         stale = [d.isoformat() for d in wanted if d not in complete]
         if stale and LakeFS(spark).exists(paths.player_games):
             L.retire_partitions(spark, paths.player_games, stale)
-    missing = sorted(r.day for r in combine.missing_days(games, box).collect())
+    report = combine.missing_days(games, box)
+    report.write.mode("overwrite").parquet(paths.report("missing_box_score_days"))
+    missing = sorted(r.day for r in spark.read.parquet(paths.report("missing_box_score_days")).collect())
     if missing:
         log.warning("game days without box scores, not combined: %s", ", ".join(map(str, missing)))
     return missing

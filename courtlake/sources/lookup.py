@@ -106,17 +106,34 @@ def failed_keys(result: DataFrame) -> DataFrame:
     return result.where(~F.col("lookup_ok")).select("lookup_key", "lookup_attempts", "lookup_error")
 
 
-def lookup_box_scores(games: DataFrame, fetch: Fetch, schema: T.StructType, **options) -> DataFrame:
+def lookup_box_scores(
+    games: DataFrame, fetch: Fetch, schema: T.StructType, carry: tuple[str, ...] = (), **options
+) -> DataFrame:
     """Box-score rows for every distinct game id of a game log.
 
-    Game ids are requested once each (the log has a row per team), and the
-    returned rows are de-duplicated over all columns.
+    Game ids are requested once each (the log has a row per team); ``carry``
+    names further game-log columns handed to ``fetch`` with the id. Drop rows
+    repeated in every column after landing the result.
     """
-    keys = games.select("GAME_ID", "day").where(F.col("GAME_ID").isNotNull()).dropDuplicates(["GAME_ID"])
+    keys = games.select("GAME_ID", "day", *carry).where(F.col("GAME_ID").isNotNull()).dropDuplicates(["GAME_ID"])
     return lookup_by_key(keys, "GAME_ID", fetch, schema, **options)
 
 
-def lookup_player_profiles(roster: DataFrame, fetch: Fetch, schema: T.StructType, **options) -> DataFrame:
+def lookup_player_profiles(
+    roster: DataFrame, fetch: Fetch, schema: T.StructType, carry: tuple[str, ...] = (), **options
+) -> DataFrame:
     """One profile row per active roster id (the first row of each response)."""
-    keys = roster.select("id", "full_name").where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    keys = roster.select("id", "full_name", *carry).where(F.col("id").isNotNull()).dropDuplicates(["id"])
     return lookup_by_key(keys, "id", fetch, schema, first_row=True, **options)
+
+
+def read_game_log(
+    spark, fetch: Fetch, seasons: list[str], schema: T.StructType, league: str = "00", **options
+) -> DataFrame:
+    """Every team-game row of the given seasons and league, one lookup per season.
+
+    ``fetch`` receives ``{"season": ..., "league": ...}`` and returns the
+    season's game-log rows; seasons are fetched in parallel, one task each.
+    """
+    keys = spark.createDataFrame([(s, league) for s in seasons], "season string, league string")
+    return lookup_by_key(keys, "season", fetch, schema, partitions=max(1, len(seasons)), **options)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.sources.fs import LakeFS
 
@@ -39,3 +39,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_lake(spark: SparkSession, name: str) -> str:
     """A fresh lake folder for one job run under the shared work folder."""
     return LakeFS(spark).fresh_dir(f"{shared_root(spark)}/courtlake", name)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Later actions read the written copy instead of recomputing the plan, and
+    a lost executor costs a re-read, not a recomputation from the raw tables.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
