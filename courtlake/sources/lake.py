@@ -41,10 +41,18 @@ def write_table(df: DataFrame, path: str, by: str | None = "day") -> None:
 
 
 def read_table(spark: SparkSession, path: str, by: str | None = "day") -> DataFrame:
-    """Read a lake table; the partition column comes back as a date."""
+    """Read a lake table; the partition column comes back as a date.
+
+    Folders named ``day=yyyy-MM-dd`` are read as dates directly; folders named
+    ``day=YYYYMMDD`` (inferred as numbers) are read through that pattern.
+    """
     df = spark.read.parquet(path)
     if by and by in df.columns:
-        df = df.withColumn(by, F.col(by).cast("date"))
+        kind = df.schema[by].dataType.typeName()
+        if kind in ("integer", "long"):
+            df = df.withColumn(by, F.try_to_date(F.col(by).cast("string"), "yyyyMMdd"))
+        elif kind != "date":
+            df = df.withColumn(by, F.col(by).cast("date"))
     return df
 
 

@@ -44,6 +44,14 @@ def _call(fetch: Fetch, row: dict, attempts: int, retry_delay: float):
     return None, attempts, error
 
 
+def _conform(pdf: pd.DataFrame, names: list[str]) -> pd.DataFrame:
+    """Pass fields a response lacks as untyped NULLs (not NaN floats), so Arrow can cast them."""
+    for name in names:
+        if pdf[name].isna().all():
+            pdf[name] = pd.Series([None] * len(pdf), dtype=object, index=pdf.index)
+    return pdf
+
+
 def lookup_by_key(
     keys: DataFrame,
     key: str,
@@ -85,7 +93,7 @@ def lookup_by_key(
                 if pause:
                     time.sleep(pause)
             if parts:
-                yield pd.concat(parts, ignore_index=True)
+                yield _conform(pd.concat(parts, ignore_index=True), names)
 
     spread = keys.repartition(partitions) if partitions else keys
     return spread.mapInPandas(run, out_schema)

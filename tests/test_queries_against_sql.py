@@ -8,7 +8,6 @@ from courtlake.plans import sql as check_sql
 from .conftest import duck
 from .helpers import bag
 
-READ_ONLY = {m: getattr(m, n) for m in (dashboard, controls, quality) for n in dir(m)}
 JOBS = {
     name: fn
     for name in check_sql.names()
