@@ -166,3 +166,17 @@ def team_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Regular-season standings per team: games, wins, losses and win rate."""
     season = Season(spark, folder)
     return standings.team_standings(season.raw("game_log"), season.rules)
+
+
+def player_game_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Games per player under the saved default filters: listed, and played (with points).
+
+    The average leaderboards have no minimum number of games; this table is
+    what a minimum-games rule would be applied with.
+    """
+    rows = Season(spark, folder).filtered()
+    return rows.groupBy("player_id").agg(
+        F.max("player_name").alias("player_name"),
+        F.count_distinct("game_id").alias("games"),
+        F.count_distinct(F.when(F.col("pts").isNotNull(), F.col("game_id"))).alias("played"),
+    )
