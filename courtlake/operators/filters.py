@@ -37,6 +37,9 @@ CONTROLS: tuple[tuple[str, str], ...] = (
 
 CONTROL_INDEX = {name: i for i, (name, _) in enumerate(CONTROLS)}
 
+# Controls on columns that come from the player table only.
+PLAYER_CONTROLS = ("player_name", "age", "height", "country", "season_exp")
+
 # The saved default state: ages 20 to 40 and 1 to 21 seasons of experience.
 DEFAULT_AGE = (20, 40)
 DEFAULT_EXPERIENCE = (1, 21)
@@ -142,5 +145,11 @@ class Filters:
         """Every control and the time range."""
         return _and([in_period(self.period_start, self.period_end)] + [self.control(n) for n, _ in CONTROLS])
 
+    def player_side(self) -> Column | None:
+        """The controls that test only player attributes, or None when none selects."""
+        conds = [self.control(n) for n in PLAYER_CONTROLS]
+        conds = [c for c in conds if c is not None]
+        return _and(conds) if conds else None
+
     def apply(self, df: DataFrame) -> DataFrame:
         return df.where(self.predicate())

@@ -13,6 +13,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtlake.operators import combine, normalize
 from courtlake.operators.filters import Filters
@@ -52,5 +53,20 @@ class Season:
         return combine.player_games(self.box_scores(keep_landed_at), self.games(), self.players(), keep=keep)
 
     def filtered(self, filters: Filters | None = None) -> DataFrame:
-        """Player-per-game rows under a filter state (default: the saved default)."""
-        return (filters or Filters.default()).apply(self.player_games())
+        """Player-per-game rows under a filter state (default: the saved default).
+
+        Controls that test only player attributes are applied to the players
+        first, and the raw box scores are cut to the eligible player ids before
+        the exact de-duplication, so its shuffle carries only rows that can
+        reach the result. The full filter still runs on the joined rows.
+        """
+        filters = filters or Filters.default()
+        players = self.players()
+        box_raw = self.raw("box_scores")
+        player_pred = filters.player_side()
+        if player_pred is not None:
+            players = players.where(player_pred)
+            eligible = players.select(F.col("player_id").cast("long").alias("PLAYER_ID"))
+            box_raw = box_raw.join(eligible, "PLAYER_ID", "left_semi")
+        box = normalize.normalize_box_scores(box_raw)
+        return filters.apply(combine.player_games(box, self.games(), players))
