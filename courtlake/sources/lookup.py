@@ -32,26 +32,6 @@ STATUS_FIELDS = [
 ]
 
 
-def _call(fetch: Fetch, row: dict, attempts: int, retry_delay: float):
-    error = None
-    for attempt in range(1, attempts + 1):
-        try:
-            return fetch(row), attempt, None
-        except Exception as exc:  # the service may fail in any way; the error is reported
-            error = f"{type(exc).__name__}: {exc}"
-            if attempt < attempts:
-                time.sleep(retry_delay)
-    return None, attempts, error
-
-
-def _conform(pdf: pd.DataFrame, names: list[str]) -> pd.DataFrame:
-    """Pass fields a response lacks as untyped NULLs (not NaN floats), so Arrow can cast them."""
-    for name in names:
-        if pdf[name].isna().all():
-            pdf[name] = pd.Series([None] * len(pdf), dtype=object, index=pdf.index)
-    return pdf
-
-
 def lookup_by_key(
     keys: DataFrame,
     key: str,
@@ -74,11 +54,31 @@ def lookup_by_key(
     out_schema = T.StructType(list(schema.fields) + STATUS_FIELDS)
     names = schema.fieldNames()
 
+    # The helpers are nested so that the task function carries them with it:
+    # executors need pandas, not this package, to run a lookup.
+    def call(row: dict):
+        error = None
+        for attempt in range(1, attempts + 1):
+            try:
+                return fetch(row), attempt, None
+            except Exception as exc:  # the service may fail in any way; the error is reported
+                error = f"{type(exc).__name__}: {exc}"
+                if attempt < attempts:
+                    time.sleep(retry_delay)
+        return None, attempts, error
+
+    def conform(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Fields a response lacks go out as untyped NULLs, not NaN floats, so Arrow can cast them.
+        for name in names:
+            if pdf[name].isna().all():
+                pdf[name] = pd.Series([None] * len(pdf), dtype=object, index=pdf.index)
+        return pdf
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
             for row in batch.to_dict("records"):
-                response, tries, error = _call(fetch, row, attempts, retry_delay)
+                response, tries, error = call(row)
                 key_text = str(row[key])
                 if error is not None:
                     failed = pd.DataFrame([{n: None for n in names}])
@@ -93,7 +93,7 @@ def lookup_by_key(
                 if pause:
                     time.sleep(pause)
             if parts:
-                yield _conform(pd.concat(parts, ignore_index=True), names)
+                yield conform(pd.concat(parts, ignore_index=True))
 
     spread = keys.repartition(partitions) if partitions else keys
     return spread.mapInPandas(run, out_schema)

@@ -119,3 +119,16 @@ def test_win_goal_is_one_row_even_when_empty(spark):
     empty = spark.createDataFrame([], "win int, game_type string, game_id int")
     rows = P.win_goal(empty).collect()
     assert [(r.wins, r.goal, r.progress) for r in rows] == [(0, 45, 0.0)]
+
+
+@pytest.mark.parametrize("ansi", ["false", "true"])
+def test_results_do_not_depend_on_ansi_mode(spark, odd, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = sorted(tuple(r) for r in dashboard.players_by_country(spark, odd).collect())
+        rows = Season(spark, odd).players().where(F.col("age").isNull()).count()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert got == sorted(tuple(r) for r in dashboard.players_by_country(spark, odd).collect())
+    assert rows == Season(spark, odd).players().where(F.col("age").isNull()).count()
