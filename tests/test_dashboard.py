@@ -126,9 +126,9 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd, ansi):
     old = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
-        got = sorted(tuple(r) for r in dashboard.players_by_country(spark, odd).collect())
+        got = sorted((tuple(r) for r in dashboard.players_by_country(spark, odd).collect()), key=repr)
         rows = Season(spark, odd).players().where(F.col("age").isNull()).count()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
-    assert got == sorted(tuple(r) for r in dashboard.players_by_country(spark, odd).collect())
+    assert got == sorted((tuple(r) for r in dashboard.players_by_country(spark, odd).collect()), key=repr)
     assert rows == Season(spark, odd).players().where(F.col("age").isNull()).count()
