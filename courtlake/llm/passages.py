@@ -33,13 +33,21 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.sources.workspace import checkpointed
+from courtlake.sources.workspace import checkpointed, new_lake
 
 WINDOW = 35
 SEED_WORDS = 8
 STRETCH = 1 << 20  # windows looked at together in a very long text
 MEMO_WORDS = 500_000
 PLACE_BITS = 22
+DOCS_AT_ONCE = 256
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder as Parquet, a fraction of the size of a checkpoint."""
+    path = f"{new_lake(df.sparkSession, 'passages')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class WordHashes(dict):
@@ -78,9 +86,9 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[: have - length], values[length - have :]) if have < length else values
 
 
-def spans(words: np.ndarray, window: int = WINDOW) -> pd.DataFrame:
-    """Seeds of a text: ``first`` and ``last`` window they stand for, hash ``seed`` and hash ``span`` of these windows."""
-    found = []
+def spans(words: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
+    """Seeds of a text: the first and last window each stands for, its hash, and the hash of these windows together."""
+    found = [[np.empty(0, "i8")] * 4]
     for begin in range(0, len(words) - window + 1, STRETCH):
         part = words[begin : begin + STRETCH + window - 1]
         whole, seeds = window_hashes(part, window), window_hashes(part, SEED_WORDS)
@@ -92,42 +100,71 @@ def spans(words: np.ndarray, window: int = WINDOW) -> pd.DataFrame:
         last = np.append(first[1:], len(chosen)) - 1
         shape = ((last - first) * window + chosen[first] - first).astype("u8")
         span = _joined(_joined(whole[first], whole[last]), shape)
-        found.append(pd.DataFrame({"first": first + begin, "last": last + begin, "seed": seeds[chosen[first]].view("i8"), "span": span.view("i8")}))
-    return pd.concat(found) if found else pd.DataFrame({"first": [], "last": [], "seed": [], "span": []}, dtype="int64")
+        found.append([first + begin, last + begin, seeds[chosen[first]].view("i8"), span.view("i8")])
+    return [np.concatenate(column) for column in zip(*found)]
 
 
-def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, start, stop``: stretches of words covered by repeated windows; they may overlap."""
+def _covered(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in a stretch; how starts and stops pair up makes no difference."""
+    edges = np.bincount(starts, minlength=length + 1) - np.bincount(stops, minlength=length + 1)
+    return np.cumsum(edges[:length]) > 0
 
-    def find_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _stretches_by_document(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+
+
+def _find_spans(docs: DataFrame, window: int) -> DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                rows = [spans(hashes.of(text), window).assign(doc_id=doc_id) for doc_id, text in zip(part["doc_id"], part["text"])]
-                yield pd.concat(rows)[["doc_id", "first", "last", "seed", "span"]]
-
-    found = docs.mapInPandas(find_spans, "doc_id long, first int, last int, seed long, span long")
-    place = F.struct("doc_id", "first", "last")
-    different = found.groupBy("seed", "span").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    different = checkpointed(different)
-    shared_seeds = checkpointed(different.groupBy("seed").agg(F.count("*").alias("spans")).where("spans > 1").select("seed"))
-    whole = checkpointed(different.where("n > 1").select("span"))
-    settled = found.join(whole, "span").select("doc_id", F.col("first").alias("start"), (F.col("last") + window).alias("stop"))
-
-    open_places = different.join(shared_seeds, "seed", "left_semi").select("place.*")
-    by_doc = open_places.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-
-    def take_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for at in range(0, len(batch), DOCS_AT_ONCE):
+                part = batch.iloc[at : at + DOCS_AT_ONCE]
+                found = [spans(hashes.of(text), window) for text in part["text"]]
+                first, last, seed, span = (np.concatenate(column) for column in zip(*found))
+                ids = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found])
+                yield pd.DataFrame({"doc_id": ids, "first": first, "last": last, "seed": seed, "span": span})
+
+    return docs.mapInPandas(run, "doc_id long, first int, last int, seed long, span long")
+
+
+def _window_hashes_at(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """``doc_id, start, hash`` for the windows of the given stretches (counted in windows)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-                whole = window_hashes(hashes.of(text), window)
-                at = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in places])
-                yield pd.DataFrame({"doc_id": doc_id, "start": at, "hash": whole[at].view("i8")})
+            batch = batch[batch["starts"].notna()]
+            for at in range(0, len(batch), DOCS_AT_ONCE):
+                part, found = batch.iloc[at : at + DOCS_AT_ONCE], []
+                for text, starts, stops in zip(part["text"], part["starts"], part["stops"]):
+                    whole = window_hashes(hashes.of(text), window)
+                    places = np.flatnonzero(_covered(starts, stops, len(whole)))
+                    found.append((places, whole[places].view("i8")))
+                starts, values = (np.concatenate(column) for column in zip(*found))
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found]), "start": starts, "hash": values})
+
+    # A left join, as in without_repeats: both then read the same shuffled texts.
+    joined = docs.join(_stretches_by_document(stretches), "doc_id", "left")
+    return joined.mapInPandas(run, "doc_id long, start int, hash long")
 
-    windows = checkpointed(docs.join(by_doc, "doc_id").mapInPandas(take_apart, "doc_id long, start int, hash long"))
-    again = checkpointed(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
+
+def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``doc_id, start, stop``: stretches of words covered by repeated windows; they may overlap."""
+    found = stored(_find_spans(docs, window))
+    by_seed = found.groupBy("seed").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("mixed"))
+    repeated = stored(found.join(checkpointed(by_seed.where("n > 1").drop("n")), "seed"))
+    mixed = repeated.where("mixed")
+    # Equal spans have equal lengths, so these three describe one real occurrence.
+    one = [F.min("doc_id").alias("doc_id"), F.min_by("first", "doc_id").alias("first"), F.min(F.col("last") - F.col("first")).alias("more")]
+    different = checkpointed(mixed.groupBy("seed", "span").agg(F.count("*").alias("n"), *one))
+    copies = mixed.join(different.where("n > 1").select("seed", "span"), ["seed", "span"])
+    whole = repeated.where("not mixed").unionByName(copies.select(repeated.columns))
+    settled = whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + window).alias("stop"))
+
+    apart = different.select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("more") + 1).alias("stop"))
+    windows = _window_hashes_at(docs, apart, window)
+    again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     single = windows.join(again, "hash").select("doc_id", "start", (F.col("start") + window).alias("stop"))
     return settled.unionByName(single)
 
@@ -135,22 +172,18 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text, kept_sha256`` per document; kept words are joined by one blank."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    stretches = repeated_stretches(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["stretches"]):
+            for doc_id, text, starts, stops in zip(batch["doc_id"], batch["text"], batch["starts"], batch["stops"]):
                 words = (text or "").encode("utf-8", "replace").split()
                 kept = words
-                if found is not None:
-                    edges = np.zeros(len(words) + 1, "int64")
-                    np.add.at(edges, [x["start"] for x in found], 1)
-                    np.add.at(edges, [x["stop"] for x in found], -1)
-                    kept = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+                if starts is not None:
+                    kept = [words[i] for i in np.flatnonzero(~_covered(starts, stops, len(words)))]
                 joined = b" ".join(kept)
                 rows.append((doc_id, len(words), len(words) - len(kept), joined.decode(), hashlib.sha256(joined).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
     columns = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
-    return docs.join(stretches, "doc_id", "left").mapInPandas(cut, columns)
+    return docs.join(_stretches_by_document(repeated_stretches(docs, window)), "doc_id", "left").mapInPandas(cut, columns)
