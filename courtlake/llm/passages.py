@@ -29,7 +29,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +37,10 @@ from courtlake.sources.workspace import checkpointed, new_lake
 WINDOW = 35
 SEED_WORDS = 8
 STRETCH = 1 << 20  # windows looked at together in a very long text
-MEMO_WORDS = 500_000
+BASE = np.uint64(0x9E3779B97F4A7C17)
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+BYTE_VALUES = np.random.default_rng(35).integers(1, 1 << 64, 256, dtype="u8")
+IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 PLACE_BITS = 22
 DOCS_AT_ONCE = 256
 
@@ -50,18 +52,29 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word met so far."""
+class WordHashes:
+    """64-bit hashes of the words of a text, without taking the text apart.
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+    The bytes are the coefficients of a polynomial modulo 2^64. A word's part of it is the difference
+    of two running sums, divided by the power at which the word starts.
+    """
+
+    def __init__(self):
+        self.powers = self.inverses = np.ones(1, "u8")
 
     def of(self, text: str | None) -> np.ndarray:
-        if len(self) > MEMO_WORDS:
-            self.clear()
-        words = (text or "").encode("utf-8", "replace").split()
-        return np.fromiter(map(self.__getitem__, words), "u8", len(words))
+        data = np.frombuffer((text or "").encode("utf-8", "replace"), "u1")
+        if len(data) > len(self.powers):
+            factors = np.full((2, 2 * len(data)), [[BASE], [BASE_INVERSE]])
+            factors[:, 0] = 1
+            self.powers, self.inverses = np.cumprod(factors, axis=1, dtype="u8")
+        inside = np.zeros(len(data) + 2, bool)
+        np.take(IN_WORD, data, out=inside[1:-1])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, stops = edges[::2], edges[1::2]
+        sums = np.zeros(len(data) + 1, "u8")
+        np.cumsum(BYTE_VALUES[data] * self.powers[: len(data)], out=sums[1:])
+        return (sums[stops] - sums[starts]) * self.inverses[starts]
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -169,8 +182,11 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return settled.unionByName(single)
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept_text, kept_sha256`` per document; kept words are joined by one blank."""
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, with_text: bool = True) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept_sha256, kept_text`` per document; kept words are joined by one blank.
+
+    ``with_text`` set to false leaves out the last column, the only wide one.
+    """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,8 +198,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 if starts is not None:
                     kept = [words[i] for i in np.flatnonzero(~_covered(starts, stops, len(words)))]
                 joined = b" ".join(kept)
-                rows.append((doc_id, len(words), len(words) - len(kept), joined.decode(), hashlib.sha256(joined).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
+                row = doc_id, len(words), len(words) - len(kept), hashlib.sha256(joined).hexdigest()
+                rows.append((*row, joined.decode()) if with_text else row)
+            yield pd.DataFrame(rows, columns=names)
 
-    columns = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
+    columns = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * with_text
+    names = [column.split()[0] for column in columns.split(", ")]
     return docs.join(_stretches_by_document(repeated_stretches(docs, window)), "doc_id", "left").mapInPandas(cut, columns)

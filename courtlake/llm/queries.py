@@ -78,7 +78,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without passages of 35 words that occur elsewhere."""
-    return passages.without_repeats(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    return passages.without_repeats(_table(spark, folder, "documents"), with_text=False)
 
 
 def _labelled(spark: SparkSession, folder: str, docs: DataFrame, label: str, folds: int, fold: int) -> DataFrame:
