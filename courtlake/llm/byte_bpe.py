@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 #: Pre-tokenisation pattern of the byte-level vocabularies with 50k ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_PIECES = 200_000  # pieces and states kept per worker; beyond it they are built anew
+MEMO_PIECES = 120_000  # pieces and states kept per worker; beyond it they are built anew
 MEMO_PIECE_CHARS = 64
 DECODE_IDS = 65_536
 
