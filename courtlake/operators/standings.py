@@ -15,19 +15,20 @@ from courtlake.operators.rows import distinct_rows
 
 
 def team_standings(raw_games: DataFrame, rules, phase: str | None = "Regular Season") -> DataFrame:
-    """Per team id and name: ``games, wins, losses, win_pct`` (optionally one season phase)."""
+    """Per team id, with one of its names: ``games, wins, losses, win_pct`` (optionally one season phase)."""
     rows = distinct_rows(raw_games.select("TEAM_ID", "TEAM_NAME", "GAME_ID", "GAME_DATE", "WL", "landed_at"),
                          ignore=("landed_at",))
     rows = rows.select(
         C.as_int(F.col("TEAM_ID")).alias("team_id"),
-        F.col("TEAM_NAME").alias("team_name"),
+        F.trim("TEAM_NAME").alias("team_name"),
         C.lenient_int(F.col("GAME_ID")).alias("game_id"),
         F.col("WL").alias("wl"),
         C.season_phase(F.to_date(C.utc_from_epoch_ms(F.col("GAME_DATE"))), rules).alias("game_type"),
     )
     if phase is not None:
         rows = rows.where(F.col("game_type") == phase)
-    per_team = rows.groupBy("team_id", "team_name").agg(
+    per_team = rows.groupBy("team_id").agg(
+        F.min("team_name").alias("team_name"),
         F.count_distinct("game_id").alias("games"),
         F.count_distinct(F.when(F.col("wl") == "W", F.col("game_id"))).alias("wins"),
         F.count_distinct(F.when(F.col("wl") == "L", F.col("game_id"))).alias("losses"),

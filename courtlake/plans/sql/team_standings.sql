@@ -8,10 +8,10 @@ WITH g AS (
              ORDER BY c.rule_order LIMIT 1) AS game_type
     FROM g
 ), agg AS (
-    SELECT team_id, team_name, count(DISTINCT game_id) AS games,
+    SELECT team_id, min(trim(team_name)) AS team_name, count(DISTINCT game_id) AS games,
            count(DISTINCT CASE WHEN wl = 'W' THEN game_id END) AS wins,
            count(DISTINCT CASE WHEN wl = 'L' THEN game_id END) AS losses
-    FROM typed WHERE game_type = 'Regular Season' GROUP BY 1, 2
+    FROM typed WHERE game_type = 'Regular Season' GROUP BY 1
 )
 SELECT team_id, team_name, CAST(games AS BIGINT) AS games, CAST(wins AS BIGINT) AS wins,
        CAST(losses AS BIGINT) AS losses,
