@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a lazily built transducer.
 
 A text is cut by the vocabulary's split pattern and every piece runs through a
-finite-state transducer over its bytes. A state stands for the bytes whose
-tokens are still undecided and the token before them; reading a byte moves to
+finite-state transducer over its bytes. A state stands for all ways in which
+the undecided bytes may still be cut into tokens; reading a byte moves to
 another state and emits the tokens that no continuation can change any more.
 States come into being when a text first needs them and are kept for the next
 piece, so common words cost one table step per byte, or one lookup in the memo
@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterator
+import gc
+import struct
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,8 @@ from pyspark.sql import functions as F
 #: Pre-tokenisation pattern of the byte-level vocabularies with 50k ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_PIECES = 120_000  # pieces and states kept per worker; beyond it they are built anew
+MEMO_PIECES = 400_000  # pieces kept per worker; beyond it they are encoded anew
+MEMO_STATES = 200_000  # states kept per worker, likewise
 MEMO_PIECE_CHARS = 64
 DECODE_IDS = 65_536
 
@@ -45,23 +48,17 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 class State:
-    """Undecided bytes after a decided token.
+    """What can still become of the bytes read so far, as one or more threads.
 
-    ``last[i]`` is the token that ends the first ``i`` bytes; ``ends[i]`` has a bit for each place where a
-    token ends when these ``i`` bytes are encoded (0: no encoding that is still possible ends there).
+    A thread is ``(begun, path, before)``: bytes that begin a token, the tokens since the last certain one,
+    and the token they follow. The last thread has begun nothing: its path encodes all the bytes read.
     """
 
-    __slots__ = ("text", "last", "ends", "moves", "rest")
+    __slots__ = ("threads", "moves")
 
-    def __init__(self, text: bytes, last: list[int], ends: list[int]):
-        self.text, self.last, self.ends = text, last, ends
+    def __init__(self, threads: tuple):
+        self.threads = threads
         self.moves: dict[int, tuple] = {}
-        self.rest: tuple | None = None
-
-    def tokens_to(self, end: int) -> tuple[int, ...]:
-        """The tokens that make up the first ``end`` bytes."""
-        places = self.ends[end]
-        return tuple(self.last[i] for i in range(1, end + 1) if places >> i & 1)
 
 
 class Transducer:
@@ -70,8 +67,11 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.made_of: dict[int, tuple[int, int]] = {}
+        openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        #: Token of some bytes (-1: none), and whether they begin a longer one.
+        self.known = {text: (ranks.get(text, -1), text in openings) for text in openings | ranks.keys()}
+        self.edges: tuple[dict, dict] = {}, {}
+        self.states: dict[tuple, State] = {}
         self.forget()
 
     def __getstate__(self):
@@ -81,20 +81,29 @@ class Transducer:
         self.__init__(ranks)
 
     def forget(self) -> None:
-        self.start = State(b"", [-1], [1])
-        self.states = {(-1, b""): self.start}
+        for state in self.states.values():
+            state.moves.clear()
+        self.start = State(((b"", (), -1),))
+        self.states = {self.start.threads: self.start}
+        self.neighbours: dict[tuple[int, int], bool] = {}
 
     def halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge makes ``token``, by plain merging (lowest rank first)."""
-        known = self.made_of.get(token)
-        if known is None:
+        text = self.tokens[token]
+        parts = [text[i : i + 1] for i in range(len(text))]
+        while len(parts) > 2:
+            at = min(range(len(parts) - 1), key=lambda i: self.ranks.get(parts[i] + parts[i + 1], 1 << 40))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return self.ranks[parts[0]], self.ranks[parts[1]]
+
+    def edge(self, token: int, side: int) -> list[tuple[int, bytes]]:
+        """The token and what lies at its left (0) or right (1) end as its merges are undone, down to one byte."""
+        found = self.edges[side].get(token)
+        if found is None:
             text = self.tokens[token]
-            parts = [text[i : i + 1] for i in range(len(text))]
-            while len(parts) > 2:
-                at = min(range(len(parts) - 1), key=lambda i: self.ranks.get(parts[i] + parts[i + 1], 1 << 40))
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            known = self.made_of[token] = self.ranks[parts[0]], self.ranks[parts[1]]
-        return known
+            inner = self.edge(self.halves(token)[side], side) if len(text) > 1 else []
+            found = self.edges[side][token] = [(token if inner else -1, text), *inner]
+        return found
 
     def follows(self, before: int, token: int) -> bool:
         """Whether merging the bytes of both tokens gives these two again, so that they may stand side by side.
@@ -102,43 +111,53 @@ class Transducer:
         Goes back in time along the seam: of the two tokens that touch there, the one merged last
         is split again, and no merge across the seam may have come before that moment.
         """
-        left, right, until = before, token, 1 << 40
-        tokens, ranks = self.tokens, self.ranks
-        while True:
-            a, b = tokens[left], tokens[right]
-            if ranks.get(a + b, until) < until:
-                return False
-            if len(a) > 1 and (left > right or len(b) == 1):
-                until, left = left, self.halves(left)[1]
-            elif len(b) > 1:
-                until, right = right + 1, self.halves(right)[0]
+        lefts, rights, ranks = iter(self.edge(before, 1)), iter(self.edge(token, 0)), self.ranks
+        (left, a), (right, b) = next(lefts), next(rights)
+        until = 1 << 40
+        while ranks.get(a + b, until) >= until:
+            if left > right:
+                until = left
+                left, a = next(lefts)
+            elif right >= 0:
+                until = right + 1
+                right, b = next(rights)
             else:
                 return True
+        return False
 
     def move(self, state: State, byte: int) -> tuple[tuple, State]:
         """Read one byte: the tokens now certain and the next state."""
-        text, last, ends = state.text + bytes((byte,)), state.last, state.ends
-        n, certain, found, reached = len(text), -1, -1, 0
-        for start in range(n):
-            if ends[start]:
-                tail = text[start:]
-                if tail in self.openings:
-                    certain &= ends[start]
-                if not reached and tail in self.ranks:
-                    found = self.ranks[tail]
-                    if last[start] < 0 or self.follows(last[start], found):
-                        reached = ends[start] | 1 << n
-                        certain &= reached
-        cut = certain.bit_length() - 1
-        last, ends, out = [*last, found], [*ends, reached], ()
-        if cut:
-            out = State(text, last, ends).tokens_to(cut)
-            last, ends = last[cut:], [x >> cut if x >> cut & 1 else 0 for x in ends[cut:]]
-        key = last[0], text[cut:]
-        if key not in self.states:
-            self.states[key] = State(key[1], last, ends)
-        state.moves[byte] = out, self.states[key]
-        return state.moves[byte]
+        read, threads, whole = bytes((byte,)), [], None
+        for thread in state.threads:
+            begun, path, before = thread
+            begun += read
+            known = self.known.get(begun)
+            if known is None:
+                continue
+            token, opens = known
+            if whole is None and token >= 0:
+                # Exactly one token can end here, so the single byte, which comes last, needs no check.
+                fits = before < 0 or len(begun) == 1 or self.neighbours.get((before, token))
+                if fits is None:
+                    fits = self.neighbours[before, token] = self.follows(before, token)
+                if fits:
+                    whole = b"", (*path, token), token
+            if opens:
+                threads.append((begun, path, before))
+        threads.append(whole)
+        out = threads[0][1]  # certain is what all threads begin with
+        if out:
+            for _, path, _ in threads:
+                while path[: len(out)] != out:
+                    out = out[:-1]
+            if out:
+                threads = [(begun, path[len(out) :], before) for begun, path, before in threads]
+        key = tuple(threads)
+        after = self.states.get(key)
+        if after is None:
+            after = self.states[key] = State(key)
+        state.moves[byte] = moved = out, after
+        return moved
 
     def encode(self, piece: bytes) -> list[int]:
         state, ids = self.start, []
@@ -146,9 +165,7 @@ class Transducer:
             out, state = state.moves.get(byte) or self.move(state, byte)
             if out:
                 ids += out
-        if state.rest is None:
-            state.rest = state.tokens_to(len(state.text))
-        ids += state.rest
+        ids += state.threads[-1][1]
         return ids
 
 
@@ -163,7 +180,8 @@ class Pieces(dict):
         return Pieces, (self.transducer,)
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        ids = self.transducer.encode(piece.encode())
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= MEMO_PIECE_CHARS:
             self[piece] = packed
         return packed
@@ -171,9 +189,21 @@ class Pieces(dict):
     def trim(self) -> None:
         if len(self) > MEMO_PIECES:
             self.clear()
-        if len(self.transducer.states) > MEMO_PIECES:
+        if len(self.transducer.states) > MEMO_STATES:
             self.transducer.forget()
 
+    def encode(self, texts: Iterable[str | None], split: Callable[[str], list[str]]) -> list[bytes]:
+        """Packed ids of whole texts."""
+        packed = []
+        gc.disable()  # it would walk through all states again and again; forget() unties them
+        try:
+            for text in texts:
+                packed.append(b"".join(map(self.__getitem__, split(text))) if text else b"")
+                self.trim()
+        finally:
+            gc.enable()
+        return packed
+
 
 class Codec:
     """Encoder and decoder columns of one vocabulary, which is broadcast once (its size is fixed)."""
@@ -189,11 +219,7 @@ class Codec:
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             pieces, split = shared.value, regex.compile(pattern).findall
             for batch in batches:
-                packed = []
-                for text in batch:
-                    packed.append(b"".join(map(pieces.__getitem__, split(text))) if text else b"")
-                    pieces.trim()
-                yield pd.Series(packed, dtype=object)
+                yield pd.Series(pieces.encode(batch, split), dtype=object)
 
         return F.pandas_udf(run, "binary")(text)
 
@@ -208,6 +234,19 @@ class Codec:
 
         return F.pandas_udf(run, "string")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the packed ``ids`` of a text and the text ``decoded`` from them, in one pass over the rows."""
+        shared, pattern = self.pieces, self.split_pattern
+
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            pieces, split = shared.value, regex.compile(pattern).findall
+            tokens = pieces.transducer.tokens
+            for batch in batches:
+                ids = pieces.encode(batch, split)
+                yield pd.DataFrame({"ids": ids, "decoded": ["".join(decode_stream(tokens, packed)) for packed in ids]}, dtype=object)
+
+        return F.pandas_udf(run, "ids binary, decoded string")(text)
+
 
 def decode_stream(tokens: dict[int, bytes], packed: bytes) -> Iterator[str]:
     """Text of packed ids, a stretch at a time; a character split between tokens waits for its last byte."""
@@ -224,8 +263,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     NULL and empty texts have no ids and decode to an empty text. Other columns
     stay, except earlier ones of these three names.
     """
-    codec = Codec(docs.sparkSession, ranks)
-    encoded = docs.withColumn("ids", codec.encode(F.col(text)))
-    return encoded.withColumns(
-        {"n_tokens": (F.octet_length("ids") / 4).cast("long"), "decoded": codec.decode(F.col("ids"))}
+    coded = Codec(docs.sparkSession, ranks).round_trip(F.col(text))
+    return docs.withColumns(
+        {"n_tokens": (F.octet_length(coded["ids"]) / 4).cast("long"), "ids": coded["ids"], "decoded": coded["decoded"]}
     )
