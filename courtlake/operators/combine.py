@@ -41,10 +41,17 @@ def missing_days(games: DataFrame, box: DataFrame) -> DataFrame:
     return _days(games).join(_days(box), "day", "left_anti")
 
 
+def incomplete_days(games: DataFrame, box: DataFrame) -> DataFrame:
+    """Days that have rows in one input only: ``day, missing`` (``games`` or ``box_scores``)."""
+    no_games = _days(box).join(_days(games), "day", "left_anti").withColumn("missing", F.lit("games"))
+    return missing_days(games, box).withColumn("missing", F.lit("box_scores")).unionByName(no_games)
+
+
 def on_complete_days(box: DataFrame, games: DataFrame) -> DataFrame:
     """Box-score rows of the days that also have game rows."""
-    # A day set has one row per calendar date, so broadcasting it is bounded.
-    return box.join(F.broadcast(complete_days(box, games)), "day", "left_semi")
+    # A box row proves that its day has box scores, so only the games' days need a look;
+    # they have one row per calendar date, so broadcasting them is bounded.
+    return box.join(F.broadcast(_days(games)), "day", "left_semi")
 
 
 def with_players(rows: DataFrame, players: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ Layout under the lake root::
     formatted/players/                Parquet snapshot
     usage/player_games/day=.../       Parquet (+ landed_at bookkeeping)
     serving/usage_documents/day=.../  Parquet keyed by doc_id
-    reports/missing_box_score_days/   game days skipped for lack of box scores
+    reports/incomplete_days/          days skipped for lack of games or box scores
 
 Each layer is one plan over all (or the selected) days, and each
 day-partitioned write replaces only the days it computes. A rerun on the
@@ -106,13 +106,15 @@ def format_layers(
 def combine_layer(spark: SparkSession, paths: LakePaths, days: Iterable[dt.date] | None = None) -> list[dt.date]:
     """Build the player-per-game table from the formatted layer.
 
-    Returns the game days skipped because their box scores are missing.
+    Returns the days skipped because their games or box scores are missing.
+    Their report always covers the whole season, also when ``days`` selects a few.
     Selected days that are no longer complete are moved aside, so the table
     never keeps a day that the current inputs would not produce.
     """
     games = L.read_table(spark, paths.formatted("games"))
     box = L.read_table(spark, paths.formatted("box_scores"))
     players = L.read_table(spark, paths.formatted("players"), by=None)
+    report = combine.incomplete_days(games, box)
     if days is not None:
         wanted = sorted(days)
         games = games.where(F.col("day").isin(wanted))
@@ -124,12 +126,11 @@ def combine_layer(spark: SparkSession, paths: LakePaths, days: Iterable[dt.date]
         stale = [d.isoformat() for d in wanted if d not in complete]
         if stale and LakeFS(spark).exists(paths.player_games):
             L.retire_partitions(spark, paths.player_games, stale)
-    report = combine.missing_days(games, box)
-    report.write.mode("overwrite").parquet(paths.report("missing_box_score_days"))
-    missing = sorted(r.day for r in spark.read.parquet(paths.report("missing_box_score_days")).collect())
+    report.write.mode("overwrite").parquet(paths.report("incomplete_days"))
+    missing = sorted((r.day, r.missing) for r in spark.read.parquet(paths.report("incomplete_days")).collect())
     if missing:
-        log.warning("game days without box scores, not combined: %s", ", ".join(map(str, missing)))
-    return missing
+        log.warning("days not combined: %s", ", ".join(f"{day} (no {table})" for day, table in missing))
+    return [day for day, _ in missing]
 
 
 def compact_layers(spark: SparkSession, paths: LakePaths) -> None:

@@ -12,6 +12,7 @@ from courtlake.functions import columns as C
 from courtlake.operators import combine, diagnostics
 from courtlake.plans.season import Season
 from courtlake.schemas import RAW_KEY_FIELDS
+from courtlake.sources.tables import table_path
 
 
 class RawSchemaError(RuntimeError):
@@ -92,7 +93,11 @@ def validate_raw_schemas(spark: SparkSession, folder: str, fail: bool = True) ->
     with :class:`RawSchemaError` (unless ``fail`` is false).
     """
     season = Season(spark, folder)
-    tables = {name: season.raw(name) for name in RAW_KEY_FIELDS}
+    tables = {}
+    for name, keys in RAW_KEY_FIELDS.items():
+        # Parquet fields match the schema in any case; a key field spelt differently counts as absent.
+        present = set(spark.read.parquet(table_path(folder, name)).columns)
+        tables[name] = season.raw(name).withColumns({key: F.lit(None) for key in keys if key not in present})
     report = diagnostics.null_key_report(tables, RAW_KEY_FIELDS)
     # The report has one row per checked column, a fixed handful.
     rows = report.collect()

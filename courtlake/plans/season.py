@@ -15,8 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlake.functions.columns import day_from_key
 from courtlake.operators import combine, normalize
-from courtlake.operators.filters import Filters
+from courtlake.operators.filters import Filters, in_period
 from courtlake.sources.tables import read_input
 
 # Ages are taken on the day the profile snapshot was fetched, so that a
@@ -58,7 +59,8 @@ class Season:
         Controls that test only player attributes are applied to the players
         first, and the raw box scores are cut to the eligible player ids before
         the exact de-duplication, so its shuffle carries only rows that can
-        reach the result. The full filter still runs on the joined rows.
+        reach the result. A time range likewise cuts the games first and the box
+        scores to their days. The full filter still runs on the joined rows.
         """
         filters = filters or Filters.default()
         players = self.players()
@@ -68,5 +70,11 @@ class Season:
             players = players.where(player_pred)
             eligible = players.select(F.col("player_id").cast("long").alias("PLAYER_ID"))
             box_raw = box_raw.join(eligible, "PLAYER_ID", "left_semi")
+        games = self.games()
+        if filters.period_start is not None or filters.period_end is not None:
+            games = games.where(in_period(filters.period_start, filters.period_end))
+            # One row per calendar date, so the broadcast is bounded.
+            days = games.select(F.col("day").alias("game_day")).distinct()
+            box_raw = box_raw.join(F.broadcast(days), day_from_key(F.col("day")) == F.col("game_day"), "left_semi")
         box = normalize.normalize_box_scores(box_raw)
-        return filters.apply(combine.player_games(box, self.games(), players))
+        return filters.apply(combine.player_games(box, games, players))

@@ -10,8 +10,8 @@ the new files to a staging folder inside the table, then swaps one day
 folder at a time by two renames: the old folder moves aside to
 ``_superseded-<run>/`` and the staged one takes its place. Names starting
 with ``_`` are invisible to readers, so a reader sees either the old files
-of a day or its new file, never both; a run that stopped between the two
-renames of a day is rolled forward by the next run. Superseded files are
+of a day or its new file, never both; what a run that stopped between the two
+renames left undone is finished by the next reader or run. Superseded files are
 kept, not deleted, for a retention job to purge.
 """
 
@@ -46,6 +46,10 @@ def read_table(spark: SparkSession, path: str, by: str | None = "day") -> DataFr
     Folders named ``day=yyyy-MM-dd`` are read as dates directly; folders named
     ``day=YYYYMMDD`` (inferred as numbers) are read through that pattern.
     """
+    fs = LakeFS(spark)
+    _roll_snapshot_forward(fs, path)
+    if by:
+        _roll_forward(fs, path, by)
     df = spark.read.parquet(path)
     if by and by in df.columns:
         kind = df.schema[by].dataType.typeName()
@@ -71,6 +75,28 @@ def _roll_forward(fs: LakeFS, path: str, by: str) -> None:
                 fs.rename(staged, f"{path}/{day}")
 
 
+def _roll_snapshot_forward(fs: LakeFS, path: str) -> None:
+    """Finish a table swap that an earlier run left between its two renames.
+
+    Only a staged folder whose run had already moved the old table aside is whole.
+    """
+    if fs.exists(path):
+        return
+    parent, leaf = path.rstrip("/").rsplit("/", 1)
+    for name, staged, is_dir in fs.list(parent):
+        run = name.removeprefix(f"{STAGING_PREFIX}-{leaf}-")
+        if is_dir and run != name and fs.exists(f"{parent}/{SUPERSEDED_PREFIX}-{leaf}-{run}"):
+            fs.rename(staged, path)
+            return
+
+
+def _swap(fs: LakeFS, path: str, aside: str, staged: str) -> None:
+    """Move ``path`` aside and put the staged folder in its place, unless a reader has just done so."""
+    fs.rename(path, aside)
+    if fs.exists(staged):
+        fs.rename(staged, path)
+
+
 def retire_partitions(spark: SparkSession, path: str, values: list[str], by: str = "day") -> None:
     """Move whole partitions aside (for days whose recomputed result is empty)."""
     fs = LakeFS(spark)
@@ -100,8 +126,7 @@ def compact_partitions(spark: SparkSession, path: str, by: str = "day") -> list[
     # writer emits exactly one file per day.
     df.repartition(len(targets), by).write.partitionBy(by).parquet(staging)
     for name, full in targets:
-        fs.rename(full, f"{path}/{SUPERSEDED_PREFIX}{run}/{name}")
-        fs.rename(f"{staging}/{name}", f"{path}/{name}")
+        _swap(fs, full, f"{path}/{SUPERSEDED_PREFIX}{run}/{name}", f"{staging}/{name}")
     fs.remove_own(staging)
     return [name for name, _ in targets]
 
@@ -114,15 +139,12 @@ def compact_snapshot(spark: SparkSession, path: str) -> bool:
     """
     fs = LakeFS(spark)
     parent, leaf = path.rstrip("/").rsplit("/", 1)
-    for name, full, is_dir in fs.list(parent):
-        if is_dir and name.startswith(f"{STAGING_PREFIX}-{leaf}") and not fs.exists(path):
-            fs.rename(full, path)
+    _roll_snapshot_forward(fs, path)
     files = fs.data_files(path)
     if len(files) <= 1:
         return False
     staging = fs.fresh_dir(parent, f"{STAGING_PREFIX}-{leaf}")
     run = staging.rsplit("-", 1)[1]
     spark.read.parquet(*files).coalesce(1).write.parquet(staging)
-    fs.rename(path, f"{parent}/{SUPERSEDED_PREFIX}-{leaf}-{run}")
-    fs.rename(staging, path)
+    _swap(fs, path, f"{parent}/{SUPERSEDED_PREFIX}-{leaf}-{run}", staging)
     return True

@@ -92,6 +92,8 @@ def test_day_reports(spark):
     g, b, p = frames(spark)
     assert [r.day for r in combine.complete_days(b, g).collect()] == [dt.date(2024, 12, 17)]
     assert [r.day for r in combine.missing_days(g, b).collect()] == [dt.date(2024, 12, 18)]
+    incomplete = {(r.day, r.missing) for r in combine.incomplete_days(g, b).collect()}
+    assert incomplete == {(dt.date(2024, 12, 18), "box_scores"), (dt.date(2024, 12, 19), "games")}
     unmatched = combine.unmatched_game_rows(b, g, p).collect()
     assert [(r.team_id, r.player_id, r.box_rows) for r in unmatched] == [(103, 3, 1)]
     dropped = combine.dropped_unknown_players(b, g, p).collect()

@@ -88,9 +88,18 @@ def test_interrupted_day_swap_rolls_forward(spark, small):
     rows.coalesce(1).write.partitionBy("day").parquet(staging)
     os.makedirs(f"{path}/_superseded-x")
     os.rename(f"{path}/day=2024-12-17", f"{path}/_superseded-x/day=2024-12-17")
-    L.compact_partitions(spark, path)
     assert bag(L.read_table(spark, path).collect()) == before
     assert len(LakeFS(spark).data_files(f"{path}/day=2024-12-17")) == 1
+    assert L.compact_partitions(spark, path) == []
+
+
+def test_interrupted_snapshot_swap_is_finished_by_the_reader(spark):
+    folder = scratch()
+    path = f"{folder}/players"
+    spark.range(2).write.parquet(f"{folder}/_staging-players-a")  # left by a run that stopped while writing
+    spark.range(5).coalesce(1).write.parquet(f"{folder}/_staging-players-b")
+    spark.range(5).write.parquet(f"{folder}/_superseded-players-b")
+    assert L.read_table(spark, path, by=None).count() == 5
 
 
 def test_snapshot_compaction(spark, small):

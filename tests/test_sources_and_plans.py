@@ -3,10 +3,11 @@
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from courtlake.operators.diagnostics import null_key_report
-from courtlake.plans import dashboard
+from courtlake.plans import dashboard, quality
 from courtlake.schemas import RAW_GAME_LOG
 from courtlake.sources import lookup as K
 from courtlake.sources import raw as R
@@ -59,3 +60,13 @@ def test_day_filters_prune_partitions(spark, small):
     scan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in scan and "20241217" in scan
     assert read_table(spark, path).select("day").distinct().count() == rows.select("day").distinct().count()
+
+
+def test_miscased_key_field_fails_the_schema_check(spark, small, tmp_path):
+    for name in quality.RAW_KEY_FIELDS:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert not any(row.failed for row in quality.validate_raw_schemas(spark, str(tmp_path)).collect())
+    log = spark.read.parquet(f"{small}/game_log.parquet").withColumnRenamed("GAME_ID", "game_id")
+    log.write.mode("overwrite").parquet(f"{tmp_path}/game_log.parquet")
+    with pytest.raises(quality.RawSchemaError, match="game_log.GAME_ID"):
+        quality.validate_raw_schemas(spark, str(tmp_path))
