@@ -23,6 +23,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 
@@ -35,6 +36,10 @@ from pyspark.sql import functions as F
 #: Pre-tokenisation pattern of the byte-level vocabularies with 50k ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same for texts without characters beyond Latin letters, for Python's own, faster engine.
+LATIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\w\t-\r \x85\xa0]|_)+|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+"""
+BEYOND_LATIN = re.compile("[^\0-\u024f]")
+
 MEMO_PIECES = 400_000  # pieces kept per worker; beyond it they are encoded anew
 MEMO_STATES = 200_000  # states kept per worker, likewise
 MEMO_PIECE_CHARS = 64
@@ -47,31 +52,28 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (row[0].split() for row in lines if row[0])}
 
 
-class State:
-    """What can still become of the bytes read so far, as one or more threads.
+class Transducer:
+    """Bytes of one piece in, token ids out; built state by state as texts need it.
 
-    A thread is ``(begun, path, before)``: bytes that begin a token, the tokens since the last certain one,
-    and the token they follow. The last thread has begun nothing: its path encodes all the bytes read.
+    A state is one or more threads, each with the bytes that begin its next token and a path: the last
+    certain token (-1: none that matters) and the undecided ones since. The last thread has begun nothing: its path
+    encodes all the bytes read. States and beginnings of tokens are numbered; tables by byte lead from one to the next.
     """
 
-    __slots__ = ("threads", "moves")
-
-    def __init__(self, threads: tuple):
-        self.threads = threads
-        self.moves: dict[int, tuple] = {}
-
-
-class Transducer:
-    """Bytes of one piece in, token ids out; built state by state as texts need it."""
-
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        openings = {token[:n] for token in ranks for n in range(1, len(token))}
-        #: Token of some bytes (-1: none), and whether they begin a longer one.
-        self.known = {text: (ranks.get(text, -1), text in openings) for text in openings | ranks.keys()}
+        # Beginnings of tokens are numbered: the empty one is 0, the longer ones follow in order of length.
+        begun = sorted({token[:n] for token in ranks for n in range(1, len(token) + 1)}, key=len)
+        number = {b"": 0} | {text: at for at, text in enumerate(begun, 1)}
+        self.longer: list[dict[int, int]] = [{} for _ in range(256)]
+        for at, text in enumerate(begun, 1):
+            self.longer[text[-1]][number[text[:-1]]] = at
+        self.token_at = [-1, *(ranks.get(text, -1) for text in begun)]
+        self.opens = {number[text[:-1]] for text in begun}
+        self.single = sum(len(text) == 1 for text in begun)
+        self.span = max(self.tokens) + 1
         self.edges: tuple[dict, dict] = {}, {}
-        self.states: dict[tuple, State] = {}
         self.forget()
 
     def __getstate__(self):
@@ -81,11 +83,11 @@ class Transducer:
         self.__init__(ranks)
 
     def forget(self) -> None:
-        for state in self.states.values():
-            state.moves.clear()
-        self.start = State(((b"", (), -1),))
-        self.states = {self.start.threads: self.start}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        start = ((0, (-1,)),)
+        self.states = [start]
+        self.numbers = {start: 0}
+        self.moves: list[dict[int, tuple[tuple, int]]] = [{} for _ in range(256)]
+        self.neighbours: dict[int, bool] = {}
 
     def halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge makes ``token``, by plain merging (lowest rank first)."""
@@ -125,50 +127,64 @@ class Transducer:
                 return True
         return False
 
-    def move(self, state: State, byte: int) -> tuple[tuple, State]:
+    def move(self, state: int, byte: int) -> tuple[tuple, int]:
         """Read one byte: the tokens now certain and the next state."""
-        read, threads, whole = bytes((byte,)), [], None
-        for thread in state.threads:
-            begun, path, before = thread
-            begun += read
-            known = self.known.get(begun)
-            if known is None:
+        longer, threads, whole = self.longer[byte], [], None
+        for begun, path in self.states[state]:
+            begun = longer.get(begun)
+            if begun is None:
                 continue
-            token, opens = known
-            if whole is None and token >= 0:
+            if whole is None and (token := self.token_at[begun]) >= 0:
                 # Exactly one token can end here, so the single byte, which comes last, needs no check.
-                fits = before < 0 or len(begun) == 1 or self.neighbours.get((before, token))
-                if fits is None:
-                    fits = self.neighbours[before, token] = self.follows(before, token)
+                before = path[-1]
+                fits = before < 0 or begun <= self.single
+                if not fits:
+                    pair = before * self.span + token
+                    fits = self.neighbours.get(pair)
+                    if fits is None:
+                        fits = self.neighbours[pair] = self.follows(before, token)
                 if fits:
-                    whole = b"", (*path, token), token
-            if opens:
-                threads.append((begun, path, before))
+                    whole = 0, (*path, token)
+            if begun in self.opens:
+                threads.append((begun, path))
         threads.append(whole)
-        out = threads[0][1]  # certain is what all threads begin with
-        if out:
-            for _, path, _ in threads:
-                while path[: len(out)] != out:
-                    out = out[:-1]
-            if out:
-                threads = [(begun, path[len(out) :], before) for begun, path, before in threads]
-        key = tuple(threads)
-        after = self.states.get(key)
-        if after is None:
-            after = self.states[key] = State(key)
-        state.moves[byte] = moved = out, after
+        first, out = threads[0][1], ()
+        certain = len(first)  # what all paths begin with
+        if certain > 1:
+            for _, path in threads:
+                while path[:certain] != first[:certain]:
+                    certain -= 1
+            out = first[1:certain]
+            # Only the earliest thread can follow the last certain token; where it doesn't, that token no longer matters.
+            last = first[certain - 1] if len(first) == certain else -1
+            threads = [(begun, (last, *path[certain:])) for begun, path in threads]
+        after = tuple(threads)
+        number = self.numbers.get(after)
+        if number is None:
+            number = self.numbers[after] = len(self.states)
+            self.states.append(after)
+        self.moves[byte][state] = moved = out, number
         return moved
 
     def encode(self, piece: bytes) -> list[int]:
-        state, ids = self.start, []
+        state, ids, moves = 0, [], self.moves
         for byte in piece:
-            out, state = state.moves.get(byte) or self.move(state, byte)
+            out, state = moves[byte].get(state) or self.move(state, byte)
             if out:
                 ids += out
-        ids += state.threads[-1][1]
+        ids += self.states[state][-1][1][1:]
         return ids
 
 
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Function that cuts a text into the pieces that ``pattern`` finds."""
+    split = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return split
+    split_latin, beyond = re.compile(LATIN_PATTERN).findall, BEYOND_LATIN.search
+    return lambda text: split(text) if beyond(text) else split_latin(text)
+
+
 class Pieces(dict):
     """Packed ids by piece, made by the transducer when a piece is first met."""
 
@@ -180,6 +196,8 @@ class Pieces(dict):
         return Pieces, (self.transducer,)
 
     def __missing__(self, piece: str) -> bytes:
+        if len(self.transducer.states) > MEMO_STATES:
+            self.transducer.forget()
         ids = self.transducer.encode(piece.encode())
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= MEMO_PIECE_CHARS:
@@ -189,13 +207,11 @@ class Pieces(dict):
     def trim(self) -> None:
         if len(self) > MEMO_PIECES:
             self.clear()
-        if len(self.transducer.states) > MEMO_STATES:
-            self.transducer.forget()
 
     def encode(self, texts: Iterable[str | None], split: Callable[[str], list[str]]) -> list[bytes]:
         """Packed ids of whole texts."""
         packed = []
-        gc.disable()  # it would walk through all states again and again; forget() unties them
+        gc.disable()  # it would walk through all states again and again, and they hold no cycles
         try:
             for text in texts:
                 packed.append(b"".join(map(self.__getitem__, split(text))) if text else b"")
@@ -217,7 +233,7 @@ class Codec:
         shared, pattern = self.pieces, self.split_pattern
 
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            pieces, split = shared.value, regex.compile(pattern).findall
+            pieces, split = shared.value, splitter(pattern)
             for batch in batches:
                 yield pd.Series(pieces.encode(batch, split), dtype=object)
 
@@ -239,7 +255,7 @@ class Codec:
         shared, pattern = self.pieces, self.split_pattern
 
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            pieces, split = shared.value, regex.compile(pattern).findall
+            pieces, split = shared.value, splitter(pattern)
             tokens = pieces.transducer.tokens
             for batch in batches:
                 ids = pieces.encode(batch, split)
