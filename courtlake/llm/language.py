@@ -17,13 +17,14 @@ a text without letters, or NULL, is of undetermined language (``und``).
 
 from __future__ import annotations
 
-import zlib
+import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,86 +40,130 @@ LEARNING_RATE = 0.3
 SHRINKAGE = 1e-3
 MEMO_WORDS = 200_000
 WORDS_AT_ONCE = 1 << 18
-LETTERS = r"\p{L}+"
+LETTERS = re.compile(r"[^\W\d_]+")
+#: Superscripts, fractions, Roman numerals and the like, which Python counts as word characters but not as digits.
+NUMERALS = {ord(c): " " for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal()}
+NUMERAL_CHARS = frozenset(map(chr, NUMERALS))
 
 
-def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Hashed features: affixes, letter n-grams and the word lists that hold the word."""
-    marked = f"<{word[:40]}>"
-    found = {f"^{word[:n]}" for n in (1, 2, 3)} | {f"{word[-n:]}$" for n in (1, 2, 3)}
-    found |= {marked[i : i + n] for n in (2, 3) for i in range(len(marked) - n + 1)}
-    lists = lexicon.get(word, 0)
-    found |= {f"list {i}" for i in range(lists.bit_length()) if lists >> i & 1}
-    return sorted({zlib.crc32(feature.encode()) % BUCKETS for feature in found})
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters, in lower case."""
+    text = (text or "").lower()
+    if not text.isascii() and not NUMERAL_CHARS.isdisjoint(text):
+        text = text.translate(NUMERALS)
+    return LETTERS.findall(text)
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities of every word, and expected transitions.
+def word_features(words: list[str], lexicon: dict[str, tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of many words at once, as pairs of a word's number and a row of the weights.
 
-    ``emissions`` (sequence, place, label) and ``transitions`` are factors above
-    zero; places that are not ``real`` come last in their sequence.
+    Letter pairs and triples include the blanks around a word, so those at its
+    ends are affixes; the first and last three letters count as well. Their rows are hashed. The
+    rows after ``BUCKETS`` stand for the word lists that hold a word.
+    """
+    marks = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), "<u4").astype("uint64")
+    blank = marks == 32
+    word = np.cumsum(blank) - 1
+    owners, rows = [], []
+    for length, factor in ((2, 0x9E3779B97F4A7C15), (3, 0xC2B2AE3D27D4EB4F), (4, 0x165667B19E3779F9)):
+        parts = [slice(i, len(marks) - length + 1 + i) for i in range(length)]
+        within = np.ones(max(0, len(marks) - length + 1), bool)
+        for part in parts[1:-1]:
+            within &= ~blank[part]
+        if length == 2:
+            within &= ~(blank[parts[0]] & blank[parts[1]])
+        if length == 4:
+            within &= blank[parts[0]] | blank[parts[-1]]
+        at = np.flatnonzero(within)
+        mixed = np.zeros(len(at), "uint64")
+        for i in range(length):
+            mixed = (mixed ^ marks[at + i]) * np.uint64(factor)
+            mixed ^= mixed >> np.uint64(29)
+        owners.append(word[at])
+        rows.append((mixed % np.uint64(BUCKETS)).astype("int64"))
+    listed = [(number, BUCKETS + label) for number, text in enumerate(words) for label in lexicon.get(text, ())]
+    owner, row = np.array(listed, "int64").reshape(-1, 2).T
+    return np.concatenate([*owners, owner]), np.concatenate([*rows, row])
+
+
+def word_factors(count: int, features: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Emission factors (label, word): one for the likeliest label, less for the others."""
+    owner, row = features
+    scores = np.stack([np.bincount(owner, of_label[row], count) for of_label in weights])
+    return np.exp(np.maximum(scores - scores.max(axis=0), -30.0))
+
+
+def forward_backward(emissions: np.ndarray, transitions: np.ndarray, real: np.ndarray, switches: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities of every word and, where ``switches`` asks for them, expected transitions.
+
+    ``emissions`` (label, place, sequence) and ``transitions`` are factors above
+    zero; places (place, sequence) that are not ``real`` come last in their sequence.
     """
-    count, length, labels = emissions.shape
     ahead = np.empty_like(emissions)
-    ahead[:, 0] = emissions[:, 0] / emissions[:, 0].sum(axis=1, keepdims=True)
-    for at in range(1, length):
-        step = (ahead[:, at - 1] @ transitions) * emissions[:, at]
-        ahead[:, at] = step / step.sum(axis=1, keepdims=True)
-    back = np.ones((count, labels))
-    expected = np.zeros((labels, labels))
-    for at in range(length - 1, 0, -1):
+    ahead[:, 0] = emissions[:, 0] / emissions[:, 0].sum(axis=0)
+    for at in range(1, emissions.shape[1]):
+        step = (transitions.T @ ahead[:, at - 1]) * emissions[:, at]
+        ahead[:, at] = step / step.sum(axis=0)
+    back = np.ones_like(emissions[:, 0])
+    expected = np.zeros_like(transitions)
+    for at in range(emissions.shape[1] - 1, 0, -1):
         coming = emissions[:, at] * back
-        pairs = ahead[:, at - 1] * (coming @ transitions.T)
-        weights = real[:, at] / pairs.sum(axis=1)
-        expected += (ahead[:, at - 1] * weights[:, None]).T @ coming
+        step = transitions @ coming
+        if switches:
+            expected += (ahead[:, at - 1] * (real[at] / (ahead[:, at - 1] * step).sum(axis=0))) @ coming.T
         ahead[:, at] *= back
-        step = coming @ transitions.T
-        back = np.where(real[:, at, None], step / step.sum(axis=1, keepdims=True), 1.0)
+        back = np.where(real[at], step / step.sum(axis=0), 1.0).astype(emissions.dtype)
     ahead[:, 0] *= back
-    return ahead / ahead.sum(axis=2, keepdims=True), expected * transitions
+    return ahead / ahead.sum(axis=0), expected * transitions
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Labels, feature weights (bucket, label), log transitions and word lists (bit sets of labels)."""
+    """Labels, feature weights (label, row), log transitions and the labels whose word list holds a word."""
 
     labels: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
-    lexicon: dict[str, int]
+    lexicon: dict[str, tuple[int, ...]]
 
 
-class WordFactors(dict):
-    """Number of each word met so far; ``table`` has its emission factors."""
+class Labeller:
+    """Label probabilities for the words of many texts; remembers the factors of words met before."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
         self.model = model
-        self.table = np.ones((1024, len(model.labels)))
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        if number == len(self.table):
-            self.table = np.concatenate([self.table, np.ones_like(self.table)])
-        score = self.model.weights[word_features(word, self.model.lexicon)].sum(axis=0)
-        self.table[number] = np.exp(np.maximum(score - score.max(), -30.0))
-        return number
-
-    def probabilities(self, words: list[list[str]]) -> list[np.ndarray]:
-        """Label probabilities (word, label) for the words of each text."""
-        if len(self) > MEMO_WORDS:
-            self.clear()
-        starts = np.cumsum([0, *(-(-len(text) // STRETCH) for text in words)])
-        places = np.full((starts[-1], STRETCH), -1, "int64")
-        for text, start, stop in zip(words, starts, starts[1:]):
-            places[start:stop].reshape(-1)[: len(text)] = np.fromiter(map(self.__getitem__, text), "int64", len(text))
-        real = places >= 0
-        factors = np.where(real[:, :, None], self.table[places], 1.0)
-        found, _ = forward_backward(factors, np.exp(self.model.transitions), real)
-        return [found[start:stop].reshape(-1, found.shape[2])[: len(text)] for text, start, stop in zip(words, starts, starts[1:])]
-
-
-def _train(texts: list[tuple[list[str], int]], labels: tuple[str, ...], lexicon: dict[str, int]) -> LanguageModel:
+        self.transitions = np.exp(model.transitions).astype("f4")
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.table = np.ones((len(self.model.labels), 0), "f4")
+
+    def probabilities(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities (label, word) for the words of all texts in a row, and the number of each word's text."""
+        if len(self.numbers) > MEMO_WORDS:
+            self.forget()
+        new = list(set(chain.from_iterable(texts)).difference(self.numbers))
+        if new:
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            factors = word_factors(len(new), word_features(new, self.model.lexicon), self.model.weights)
+            self.table = np.concatenate([self.table, factors.astype("f4")], axis=1)
+        lengths = np.array([len(text) for text in texts], "int64")
+        known = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), "int64", lengths.sum())
+        stretches = -(-lengths // STRETCH)
+        owner = np.repeat(np.arange(len(texts)), lengths)
+        # A word's place: its text's first stretch, then the word's number in the text.
+        place = np.arange(len(known)) + np.repeat((np.cumsum(stretches) - stretches) * STRETCH - (np.cumsum(lengths) - lengths), lengths)
+        sequence, at = np.divmod(place, STRETCH)
+        shape = STRETCH, int(stretches.sum())
+        real = np.zeros(shape, bool)
+        real[at, sequence] = True
+        factors = np.ones((len(self.table), *shape), "f4")
+        factors[:, at, sequence] = self.table[:, known]
+        return forward_backward(factors, self.transitions, real)[0][:, at, sequence], owner
+
+
+def _train(texts: list[tuple[list[str], int]], labels: tuple[str, ...], lexicon: dict[str, tuple[int, ...]]) -> LanguageModel:
     """Weights and transitions by gradient ascent on the likelihood of switching stretches."""
     numbers: dict[str, int] = {}
     half = STRETCH // 2
@@ -127,40 +172,37 @@ def _train(texts: list[tuple[list[str], int]], labels: tuple[str, ...], lexicon:
         known = np.array([numbers.setdefault(word, len(numbers)) for word in words], "int64")
         pieces += [(known[i : i + half], label) for i in range(0, len(known), half)]
     order = np.random.default_rng(0).permutation(len(pieces))
-    places = np.full((-(-len(pieces) // 2), STRETCH), -1, "int64")
+    places = np.full((STRETCH, -(-len(pieces) // 2)), -1, "int64")
     truth = np.zeros_like(places)
     for at, chosen in enumerate(order.tolist()):
         words, label = pieces[chosen]
         row = at // 2
-        begin = int((places[row] >= 0).sum())
-        places[row, begin : begin + len(words)] = words
-        truth[row, begin : begin + len(words)] = label
-    real, k = places >= 0, len(labels)
-
-    features = [word_features(word, lexicon) for word in numbers]
-    owner = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    bucket = np.concatenate([np.array(x, "int64") for x in features])
-    observed = np.zeros((len(numbers), k))
-    np.add.at(observed, (places[real], truth[real]), 1.0)
-    both = real[:, 1:] & real[:, :-1]
+        begin = int((places[:, row] >= 0).sum())
+        places[begin : begin + len(words), row] = words
+        truth[begin : begin + len(words), row] = label
+    real, k, rows = places >= 0, len(labels), BUCKETS + len(labels)
+
+    features = word_features(list(numbers), lexicon)
+    observed = np.zeros((k, len(numbers)))
+    np.add.at(observed, (truth[real], places[real]), 1.0)
+    both = real[1:] & real[:-1]
     switches = np.zeros((k, k))
-    np.add.at(switches, (truth[:, :-1][both], truth[:, 1:][both]), 1.0)
+    np.add.at(switches, (truth[:-1][both], truth[1:][both]), 1.0)
 
-    weights, transitions = np.zeros((BUCKETS, k)), np.zeros((k, k))
-    seen, seen_switches = np.full((BUCKETS, k), 1e-8), np.full((k, k), 1e-8)
+    weights, transitions = np.zeros((k, rows)), np.zeros((k, k))
+    seen, seen_switches = np.full((k, rows), 1e-8), np.full((k, k), 1e-8)
     total = max(1, int(real.sum()))
     for _ in range(EPOCHS):
-        scores = np.stack([np.bincount(owner, weights[bucket, i], len(numbers)) for i in range(k)], axis=1)
-        table = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30.0))
-        slope, slope_switches = np.zeros_like(observed), switches.copy()
-        for at in range(0, len(places), 4096):
-            part, here = places[at : at + 4096], real[at : at + 4096]
-            found, expected = forward_backward(np.where(here[:, :, None], table[part], 1.0), np.exp(transitions), here)
+        table = word_factors(len(numbers), features, weights)
+        slope, slope_switches = observed.copy(), switches.copy()
+        for at in range(0, places.shape[1], 4096):
+            part, here = places[:, at : at + 4096], real[:, at : at + 4096]
+            found, expected = forward_backward(np.where(here, table[:, part], 1.0), np.exp(transitions), here, switches=True)
             for i in range(k):
-                slope[:, i] -= np.bincount(part[here], found[:, :, i][here], len(numbers))
+                slope[i] -= np.bincount(part[here], found[i][here], len(numbers))
             slope_switches -= expected
-        slope += observed
-        gradient = np.stack([np.bincount(bucket, slope[owner, i], BUCKETS) for i in range(k)], axis=1) / total - SHRINKAGE * weights / BUCKETS
+        owner, row = features
+        gradient = np.stack([np.bincount(row, of_label[owner], rows) for of_label in slope]) / total - SHRINKAGE * weights / BUCKETS
         slope_switches = slope_switches / total - SHRINKAGE * transitions
         seen, seen_switches = seen + gradient**2, seen_switches + slope_switches**2
         weights = weights + LEARNING_RATE * gradient / np.sqrt(seen)
@@ -176,23 +218,37 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     counts = dict(rows.groupBy("lang").count().collect())
     labels = tuple(sorted(counts))
-    split = regex.compile(LETTERS).findall
     texts = []
     for number, label in enumerate(labels):
         chosen = bounded_sample(rows.where(F.col("lang") == label), "doc_id", max_rows // len(labels))
-        texts += [(split(row.text.lower()), number) for row in chosen.orderBy("doc_id").select("text").collect()]
-    lexicon: dict[str, int] = {}
+        texts += [(words_of(row.text), number) for row in chosen.orderBy("doc_id").select("text").collect()]
+    lexicon: dict[str, tuple[int, ...]] = {}
     for number in range(len(labels)):
         # Words of half the texts only, so that the model also learns to do without the lists.
         counted = pd.Series([word for words, label in texts[::2] if label == number for word in set(words)], dtype=object).value_counts()
         for word in sorted(counted.index[counted > 2], key=lambda w: (-counted[w], w))[:LEXICON_WORDS]:
-            lexicon[word] = lexicon.get(word, 0) | 1 << number
+            lexicon[word] = (*lexicon.get(word, ()), number)
     texts = [(words, label) for words, label in texts if words]
     if not texts:
-        return LanguageModel((UNDETERMINED,), np.zeros((BUCKETS, 1), "f4"), np.zeros((1, 1)), {})
+        return LanguageModel((UNDETERMINED,), np.zeros((1, BUCKETS + 1), "f4"), np.zeros((1, 1)), {})
     return _train(texts, labels, lexicon)
 
 
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[list[str]]]]:
+    """Ids and words of some texts at a time, ``WORDS_AT_ONCE`` words or one longer text."""
+    for batch in batches:
+        ids, words, waiting = [], [], 0
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            ids.append(doc_id)
+            words.append(words_of(text))
+            waiting += len(words[-1])
+            if waiting > WORDS_AT_ONCE:
+                yield ids, words
+                ids, words, waiting = [], [], 0
+        if ids:
+            yield ids, words
+
+
 def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score, languages`` per document.
 
@@ -202,30 +258,38 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        factors, split = WordFactors(shared.value), regex.compile(LETTERS).findall
-        labels = shared.value.labels
-
-        def finish(ids: list, words: list[list[str]]) -> pd.DataFrame:
-            rows = []
-            for doc_id, found in zip(ids, factors.probabilities(words)):
-                if len(found):
-                    shares = found.mean(axis=0)
-                    rows.append((doc_id, labels[shares.argmax()], float(min(1.0, shares.max())), dict(zip(labels, shares.tolist()))))
-                else:
-                    rows.append((doc_id, UNDETERMINED, 0.0, {}))
-            return pd.DataFrame(rows, columns=["doc_id", "lang_pred", "score", "languages"])
-
-        for batch in batches:
-            ids, words, waiting = [], [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids.append(doc_id)
-                words.append(split((text or "").lower()))
-                waiting += len(words[-1])
-                if waiting > WORDS_AT_ONCE:
-                    yield finish(ids, words)
-                    ids, words, waiting = [], [], 0
-            if ids:
-                yield finish(ids, words)
+        labeller, labels = Labeller(shared.value), shared.value.labels
+        for ids, words in _in_parts(batches):
+            found, owner = labeller.probabilities(words)
+            counts = np.bincount(owner, minlength=len(ids))
+            shares = np.stack([np.bincount(owner, of_label, len(ids)) for of_label in found], axis=1) / np.maximum(counts, 1)[:, None]
+            yield pd.DataFrame(
+                {
+                    "doc_id": pd.array(ids, dtype="Int64"),
+                    "lang_pred": np.where(counts > 0, np.array(labels, dtype=object)[shares.argmax(axis=1)], UNDETERMINED),
+                    "score": np.minimum(shares.max(axis=1), 1.0),
+                    "languages": [dict(zip(labels, row)) if count else {} for row, count in zip(shares.tolist(), counts)],
+                }
+            )
 
     columns = "doc_id long, lang_pred string, score double, languages map<string,double>"
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(run, columns)
+
+
+def label_words(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, words, languages`` per document: every word in lower case and, at the same place, its language.
+
+    Both arrays are empty for texts without letters.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        labeller, labels = Labeller(shared.value), np.array(shared.value.labels, dtype=object)
+        for ids, words in _in_parts(batches):
+            found, _ = labeller.probabilities(words)
+            ends = np.cumsum([len(text) for text in words])[:-1]
+            languages = [part.tolist() for part in np.split(labels[found.argmax(axis=0)], ends)]
+            yield pd.DataFrame({"doc_id": pd.array(ids, dtype="Int64"), "words": words, "languages": languages})
+
+    columns = "doc_id long, words array<string>, languages array<string>"
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(run, columns)

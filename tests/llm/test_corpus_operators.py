@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small tables made up for the tests."""
 
 import base64
+import itertools
 import hashlib
 import os
 import random
@@ -152,9 +153,27 @@ def test_models_learn_and_take_odd_texts(spark, docs, rows):
     assert toxic.where("predicted != toxic").count() <= 4
     model = language.fit(labelled)
     assert language.identify(labelled, model).join(labelled.select("doc_id", "lang"), "doc_id").where("lang_pred != lang").count() == 0
+    mixed = spark.createDataFrame([(1, "Abacad, 12 vwxyvw " * 40), (2, None)], "doc_id long, text string")
+    words = {row.doc_id: row for row in language.label_words(mixed, model).collect()}
+    assert words[1].words == ["abacad", "vwxyvw"] * 40 and set(words[1].languages) <= {"a", "v"} and words[2].words == words[2].languages == []
     odd = {row.doc_id: row for row in language.identify(docs, model).collect()}
     assert len(odd) == len(rows) and odd[0].lang_pred == odd[1].lang_pred == "und"
     shouted = labelled.select("doc_id", F.when(F.col("toxic") == 1, F.upper("text")).otherwise(F.col("text")).alias("text"), (1 - F.col("toxic")).alias("quality"))
     rules = quality.fit(shouted)
     assert quality.score(shouted, rules).where("predicted != quality").count() == 0
     assert quality.score(docs, rules).where("score between 0 and 1").count() == len(rows)
+
+
+def test_labels_match_a_sum_over_all_paths():
+    dice = np.random.default_rng(3)
+    emissions, transitions = dice.random((2, 4, 1)) + 0.1, dice.random((2, 2)) + 0.1
+    found, expected = language.forward_backward(emissions, transitions, np.ones((4, 1), bool), switches=True)
+    labels, switches, total = np.zeros((2, 4)), np.zeros((2, 2)), 0.0
+    for path in itertools.product(range(2), repeat=4):
+        weight = np.prod([emissions[label, at, 0] for at, label in enumerate(path)]) * np.prod([transitions[pair] for pair in itertools.pairwise(path)])
+        total += weight
+        for at, label in enumerate(path):
+            labels[label, at] += weight
+        for pair in itertools.pairwise(path):
+            switches[pair] += weight
+    assert np.allclose(found[:, :, 0], labels / total) and np.allclose(expected, switches / total)
