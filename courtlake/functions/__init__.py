@@ -1,41 +1 @@
 """Column expressions: lenient casts, UTC dates, names and document ids."""
-
-from courtlake.functions.columns import (
-    age_years,
-    as_int,
-    birth_date,
-    day_from_key,
-    day_key,
-    document_id,
-    full_name,
-    is_home,
-    is_number_text,
-    iso_utc_instant,
-    iso_utc_text,
-    lenient_int,
-    season_phase,
-    utc_day_of_epoch_ms,
-    utc_date,
-    utc_from_epoch_ms,
-    win_flag,
-)
-
-__all__ = [
-    "age_years",
-    "as_int",
-    "birth_date",
-    "day_from_key",
-    "day_key",
-    "document_id",
-    "full_name",
-    "is_home",
-    "is_number_text",
-    "iso_utc_instant",
-    "iso_utc_text",
-    "lenient_int",
-    "season_phase",
-    "utc_day_of_epoch_ms",
-    "utc_date",
-    "utc_from_epoch_ms",
-    "win_flag",
-]

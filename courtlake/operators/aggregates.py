@@ -11,6 +11,7 @@ ascending, so results do not depend on partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,15 @@ from pyspark.sql import functions as F
 # distinct counts. At 1% the 5% error budget is five standard deviations.
 APPROX_RSD = 0.01
 
+# Widths of date histogram buckets.
+INTERVALS = {
+    "day": "INTERVAL 1 DAY",
+    "week": "INTERVAL 7 DAY",
+    "month": "INTERVAL 1 MONTH",
+    "quarter": "INTERVAL 3 MONTH",
+    "year": "INTERVAL 1 YEAR",
+}
+
 
 def distinct_count(column: str, approx: bool = False) -> Column:
     """Exact distinct count, or a HyperLogLog++ estimate when ``approx``."""
@@ -74,27 +84,48 @@ def share(df: DataFrame, value: str, name: str = "pct") -> DataFrame:
     return df.withColumn(name, F.try_divide(F.col(value) * F.lit(100.0), total))
 
 
-def month_grid_average(df: DataFrame, key: str, ts: Column, value: str, name: str) -> DataFrame:
-    """Mean ``value`` per key and calendar month, every month of the span listed.
+def date_histogram(
+    df: DataFrame,
+    ts: Column,
+    metric: Column,
+    name: str,
+    interval: str = "month",
+    key: str | None = None,
+    span: tuple[dt.date, dt.date] | None = None,
+) -> DataFrame:
+    """``metric`` per calendar bucket (and ``key``), every bucket of the span listed.
 
-    The span runs from the earliest to the latest month holding a row of any
-    key; a month without rows for a key gets NULL. ``df`` should already be
-    limited to the few keys that are charted.
+    ``interval`` is one of ``INTERVALS``; a bucket is named by its first day.
+    Without ``span`` the buckets run from the earliest to the latest one that
+    holds a row of any key; with it, from the bucket of its first day to that
+    of its last, and other rows are left out. A bucket without rows gets NULL.
+    With a ``key``, ``df`` should already be limited to the few keys that are charted.
     """
-    monthly = (
-        df.withColumn("month", F.trunc(ts, "month").cast("date"))
-        .groupBy(key, "month")
-        .agg(F.avg(value).alias(name))
-    )
-    # The span is read from the aggregated rows (keys x months), a small set.
-    whole = Window.partitionBy()
-    spans = (
-        monthly.select(key, F.min("month").over(whole).alias("lo"), F.max("month").over(whole).alias("hi"))
-        .groupBy(key)
-        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    )
-    grid = spans.select(key, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return grid.join(monthly, [key, "month"], "left").select(key, "month", name)
+    keys = [key] if key else []
+
+    def bucket(day: Column) -> Column:
+        return day.cast("date") if interval == "day" else F.trunc(day, interval)
+
+    counted = df.withColumn("bucket", bucket(ts)).groupBy(*keys, "bucket").agg(metric.alias(name))
+    if span is None:
+        # The span is read from the aggregated rows (keys x buckets), a small set.
+        whole = Window.partitionBy()
+        ranges = (
+            counted.select(*keys, F.min("bucket").over(whole).alias("lo"), F.max("bucket").over(whole).alias("hi"))
+            .groupBy(*keys)
+            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        )
+    else:
+        lo, hi = (bucket(F.lit(day)) for day in span)
+        charted = counted.select(*keys).distinct() if keys else df.sparkSession.range(1)
+        ranges = charted.select(*keys, lo.alias("lo"), hi.alias("hi"))
+    grid = ranges.select(*keys, F.explode(F.sequence("lo", "hi", F.expr(INTERVALS[interval]))).alias("bucket"))
+    return grid.join(counted, [*keys, "bucket"], "left").select(*keys, "bucket", name)
+
+
+def month_grid_average(df: DataFrame, key: str, ts: Column, value: str, name: str) -> DataFrame:
+    """Mean ``value`` per key and calendar ``month``, every month of the span listed."""
+    return date_histogram(df, ts, F.avg(value), name, key=key).withColumnRenamed("bucket", "month")
 
 
 def facet(df: DataFrame, column: str, prefix: str | None = None, name: str = "rows") -> DataFrame:

@@ -72,12 +72,13 @@ def in_range(column: str, lo, hi) -> Column:
     return F.col(column).between(F.lit(lo), F.lit(hi))
 
 
-def options(column: str, selected: Sequence, exclude: bool = False) -> Column | None:
-    """Multi-select filter. Empty selects all; ``exclude`` keeps NULL values."""
+def options(column: str, selected: Sequence, exclude: bool = False, required: bool = False) -> Column | None:
+    """Multi-select filter. Empty selects all; ``exclude`` keeps NULL values unless ``required`` asks for a value."""
     if not selected:
-        return None
+        return exists(column) if required else None
     hit = F.col(column).isin(list(selected))
-    return ~F.coalesce(hit, F.lit(False)) if exclude else hit
+    chosen = ~F.coalesce(hit, F.lit(False)) if exclude else hit
+    return chosen & exists(column) if required else chosen
 
 
 def in_period(start: dt.datetime | str | None = None, end: dt.datetime | str | None = None) -> Column:
@@ -120,6 +121,7 @@ class Filters:
     period_start: dt.datetime | str | None = None
     period_end: dt.datetime | str | None = None
     exclude: frozenset = field(default_factory=frozenset)
+    required: frozenset = field(default_factory=frozenset)  # option controls whose field must hold a value
 
     @classmethod
     def default(cls) -> Filters:
@@ -134,7 +136,7 @@ class Filters:
         value = getattr(self, name)
         if kind == "range":
             return None if value is None else in_range(name, value[0], value[1])
-        return options(name, value, exclude=name in self.exclude)
+        return options(name, value, exclude=name in self.exclude, required=name in self.required)
 
     def before(self, name: str) -> Column:
         """What the option list of control ``name`` sees: earlier controls and the time range."""
