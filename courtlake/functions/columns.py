@@ -52,11 +52,6 @@ def iso_utc_instant(text: Column) -> Column:
     return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
 
 
-def utc_day_of_epoch_ms(ms: Column) -> Column:
-    """The UTC calendar day of an epoch-millisecond value, as a date."""
-    return F.to_date(utc_from_epoch_ms(ms))
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -54,28 +54,6 @@ def on_complete_days(box: DataFrame, games: DataFrame) -> DataFrame:
     return box.join(F.broadcast(_days(games)), "day", "left_semi")
 
 
-def with_players(rows: DataFrame, players: DataFrame) -> DataFrame:
-    """Box rows joined to their player's attributes; rows of unknown players drop out."""
-    return rows.join(players.select("player_id", *_PLAYER_SIDE), "player_id", "inner")
-
-
-def with_games(rows: DataFrame, games: DataFrame) -> DataFrame:
-    """Rows joined to the game rows of the same day, game and team (left join).
-
-    The nine game-side columns come from the games table, ``team_id``
-    included, so a row without a game row has them all NULL.
-    """
-    r = rows.alias("r")
-    g = games.alias("g")
-    cond = (
-        (F.col("r.day") == F.col("g.day"))
-        & (F.col("r.game_id") == F.col("g.game_id"))
-        & (F.col("r.team_id") == F.col("g.team_id"))
-    )
-    keep = [F.col(f"r.{c}") for c in rows.columns if c not in GAME_SIDE_COLUMNS]
-    return r.join(g, cond, "left").select(*keep, *[F.col(f"g.{c}") for c in GAME_SIDE_COLUMNS])
-
-
 def player_games(box: DataFrame, games: DataFrame, players: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Join the three normalised tables into the 25-column player-per-game table.
 

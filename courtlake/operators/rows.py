@@ -43,19 +43,9 @@ def latest_per_key(df: DataFrame, key: Sequence[str] | str, order: Sequence[str]
     return df.groupBy(*keys).agg(packed).select(*keys, "_latest.*").select(*df.columns)
 
 
-def on_days(df: DataFrame, days: Sequence, column: str = "day") -> DataFrame:
-    """Rows of the given days; on a day-partitioned table this prunes folders."""
-    return df.where(F.col(column).isin(list(days)))
-
-
 def union_batches(*frames: DataFrame) -> DataFrame:
     """Union frames by column name; a column missing from one frame is NULL there."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def derive(df: DataFrame, columns: dict, drop: Sequence[str] = ()) -> DataFrame:
-    """Add or replace derived columns, then drop helper columns."""
-    return df.withColumns(columns).drop(*drop)

@@ -18,8 +18,3 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet scan of a lake table or file."""
-    return spark.read.parquet(path)
