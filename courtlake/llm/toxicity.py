@@ -33,7 +33,6 @@ from courtlake.llm.training_rows import bounded_sample
 from courtlake.sources.workspace import checkpointed
 
 MAX_TRAINING_ROWS = 100_000
-MAX_LEXICON = 100_000
 STEM_LETTERS = 5
 PRIOR = 4.0  # documents that a prior counts for
 COST = 1.5
@@ -195,12 +194,12 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label:
     # Only units that occur in toxic documents more often than the corpus does can score above the cost,
     # and only below such a stem does a clean word need a score of its own.
     above = F.col("toxic") > (F.col("toxic") + F.col("clean") + PRIOR) * share
-    strongest = [F.desc(F.col("toxic") / (F.col("toxic") + F.col("clean") + PRIOR)), F.desc("toxic")]
     own = words.join(stems.where(above).select("stem", F.lit(True).alias("listed")), "stem", "left").where(above | F.col("listed"))
-    stem_odds = {s: _log_odds(t, c, share, share) for s, t, c in stems.where(above).select("stem", "toxic", "clean").orderBy(*strongest, "stem").limit(MAX_LEXICON).collect()}
+    stem_odds = {s: _log_odds(t, c, share, share) for s, t, c in stems.where(above).select("stem", "toxic", "clean").toLocalIterator()}
     stem_odds = {stem: odds for stem, odds in stem_odds.items() if odds > COST}
     word_odds = {}
-    for word, toxic, clean in own.select("word", "toxic", "clean").orderBy(*strongest, "word").limit(MAX_LEXICON).collect():
+    # The training sample bounds how many there are.
+    for word, toxic, clean in own.select("word", "toxic", "clean").toLocalIterator():
         stem = stem_odds.get(word[:STEM_LETTERS], 0.0)
         expected = 1 / (1 + math.exp(-stem) * (1 - share) / share)
         word_odds[word] = _log_odds(toxic, clean, share, expected)

@@ -164,6 +164,14 @@ def test_models_learn_and_take_odd_texts(spark, docs, rows):
     assert quality.score(docs, rules).where("score between 0 and 1").count() == len(rows)
 
 
+def test_every_word_of_a_large_vocabulary_keeps_its_score(spark):
+    # Made-up words, all of them toxic.
+    insults = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=5), 110_000)]
+    made = [(i, " ".join(insults) + " x" * i if i % 10 == 0 else "kind words" + " x" * i, int(i % 10 == 0)) for i in range(100)]
+    model = toxicity.fit(spark.createDataFrame(made, "doc_id long, text string, toxic int"))
+    assert model.words.keys() >= set(insults) and model.stems.keys() >= set(insults)
+
+
 def test_labels_match_a_sum_over_all_paths():
     dice = np.random.default_rng(3)
     emissions, transitions = dice.random((2, 4, 1)) + 0.1, dice.random((2, 2)) + 0.1
