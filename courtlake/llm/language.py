@@ -9,6 +9,8 @@ language is the mean over its words.
 
 The chain runs over stretches of ``STRETCH`` words, thousands of them side by
 side in one array, so a very long text costs no more per word than a short one.
+What the words before and after a stretch say about its ends is summed up first,
+so the labels are those of one chain over the whole text.
 
 Training texts are known by document only. Stretches of two documents are
 therefore joined to give the model texts that switch. Words are runs of letters in lower case;
@@ -117,6 +119,40 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, real: np.nd
     return ahead / ahead.sum(axis=0), expected * transitions
 
 
+def join_stretches(emissions: np.ndarray, transitions: np.ndarray, real: np.ndarray, owner: np.ndarray) -> None:
+    """Multiply into the ends of every stretch what the rest of its text says about them.
+
+    Takes what ``forward_backward`` takes, and the text of each sequence; those of one text
+    follow each other, and all but its last are full.
+    """
+    follows = np.flatnonzero(owner[1:] == owner[:-1]) + 1
+    if not len(follows):
+        return
+    # Weight of all paths through a stretch, by last and first label.
+    parts = np.union1d(follows - 1, follows)
+    k = len(transitions)
+    through = np.eye(k, dtype=emissions.dtype)[:, :, None] * emissions[:, 0, parts][:, None]
+    for at in range(1, emissions.shape[1]):
+        step = (transitions.T @ through.reshape(k, -1)).reshape(through.shape) * emissions[:, at, parts][:, None]
+        through = np.where(real[at, parts], step / step.sum(axis=(0, 1)), through)
+    place = np.zeros(len(owner), "int64")
+    place[parts] = np.arange(len(parts))
+    # The nth stretches of all texts at once: forwards for what comes before, backwards for what comes after.
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    nth = follows - first[np.searchsorted(first, follows, "right") - 1]
+    order = np.argsort(nth, kind="stable")
+    rounds = np.split(follows[order], np.flatnonzero(np.diff(nth[order])) + 1)
+    before, after = (np.ones((k, len(owner)), emissions.dtype) for _ in range(2))
+    for now in rounds:
+        message = transitions.T @ np.einsum("lfn,fn->ln", through[:, :, place[now - 1]], before[:, now - 1])
+        before[:, now] = message / message.sum(axis=0)
+    for now in reversed(rounds):
+        message = transitions @ np.einsum("lfn,ln->fn", through[:, :, place[now]], after[:, now])
+        after[:, now - 1] = message / message.sum(axis=0)
+    emissions[:, 0] *= before
+    emissions[:, -1] *= after
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Labels, feature weights (label, row), log transitions and the labels whose word list holds a word."""
@@ -160,6 +196,7 @@ class Labeller:
         real[at, sequence] = True
         factors = np.ones((len(self.table), *shape), "f4")
         factors[:, at, sequence] = self.table[:, known]
+        join_stretches(factors, self.transitions, real, np.repeat(np.arange(len(texts)), stretches))
         return forward_backward(factors, self.transitions, real)[0][:, at, sequence], owner
 
 

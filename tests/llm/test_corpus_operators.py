@@ -172,6 +172,20 @@ def test_every_word_of_a_large_vocabulary_keeps_its_score(spark):
     assert model.words.keys() >= set(insults) and model.stems.keys() >= set(insults)
 
 
+def test_labels_do_not_depend_on_where_stretches_begin():
+    dice = np.random.default_rng(4)
+    vocabulary = [f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    weights = dice.normal(0, 0.3, (3, language.BUCKETS + 3)).astype("f4")
+    model = language.LanguageModel(("a", "b", "c"), weights, np.log(np.eye(3) * 0.9 + 0.05), {})
+    texts = [dice.choice(vocabulary, length).tolist() for length in (300, 0, 5, 64, 65, 128, 1000)]
+    found, owner = language.Labeller(model).probabilities(texts)
+    for number, words in enumerate(texts):
+        if words:
+            factors = language.word_factors(len(words), language.word_features(words, {}), weights)[:, :, None]
+            whole = language.forward_backward(factors, np.exp(model.transitions), np.ones((len(words), 1), bool))[0]
+            assert np.allclose(found[:, owner == number], whole[:, :, 0], atol=1e-4)
+
+
 def test_labels_match_a_sum_over_all_paths():
     dice = np.random.default_rng(3)
     emissions, transitions = dice.random((2, 4, 1)) + 0.1, dice.random((2, 2)) + 0.1
