@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from courtlake.llm import (
     byte_bpe,
+    contamination,
     exact_dedup,
+    hard_negatives,
     language,
     mixing,
     passages,
@@ -76,6 +78,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(vectors.where(F.col("id") % QUERY_STEP == 0), vectors)
 
 
+def hard_negatives_among(rows: DataFrame) -> DataFrame:
+    """Hard negatives, among all complete and labelled rows of an embeddings table, of those whose id is a multiple of 50."""
+    rows = rows.where(top_k.is_complete(F.col("embedding")))
+    rows = rows.select(F.col("vec_id").alias("id"), "label", top_k.whole_numbers(F.col("embedding")).alias("vector"))
+    return hard_negatives.mine(rows.where(F.col("id") % QUERY_STEP == 0), rows)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document belong to benchmark passages, and to which items."""
+    found = contamination.overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without passages of 35 words that occur elsewhere."""
     return passages.without_repeats(_table(spark, folder, "documents"), with_text=False)
