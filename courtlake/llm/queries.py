@@ -25,7 +25,8 @@ from courtlake.llm import (
     top_k,
     toxicity,
 )
-from courtlake.llm.training_rows import held_out
+from courtlake.llm.training_rows import bounded_sample, held_out
+from courtlake.sources.workspace import checkpointed
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 QUERY_STEP = 50
@@ -98,14 +99,16 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return passages.without_repeats(_table(spark, folder, "documents"), with_text=False)
 
 
-def _labelled(spark: SparkSession, folder: str, docs: DataFrame, label: str, folds: int, fold: int) -> DataFrame:
-    labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id"), folds, fold))
-    return docs.select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
+def _labelled(spark: SparkSession, folder: str, docs: DataFrame, label: str, folds: int, fold: int, most: int) -> DataFrame:
+    """Texts of about ``most`` labelled documents; only ids and labels are sent to the tasks that read the texts."""
+    labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id"), folds, fold) & F.col(label).isNotNull())
+    chosen = checkpointed(bounded_sample(labels.select("doc_id", label), "doc_id", most))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> quality.RuleEnsemble:
     """Rules learned from two thirds of the labelled documents."""
-    return quality.fit(_labelled(spark, folder, docs, "quality", 3, 1))
+    return quality.fit(_labelled(spark, folder, docs, "quality", 3, 1, quality.MAX_TRAINING_ROWS))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,5 +127,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; ``held_out`` ones took no part in training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    model = toxicity.fit(_labelled(spark, folder, docs, "toxic", 4, 2))
+    model = toxicity.fit(_labelled(spark, folder, docs, "toxic", 4, 2, toxicity.MAX_TRAINING_ROWS))
     return toxicity.segments(docs, model).select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "score", "predicted")

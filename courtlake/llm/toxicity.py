@@ -29,6 +29,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtlake.llm.storage import stored
 from courtlake.llm.training_rows import bounded_sample
 from courtlake.sources.workspace import checkpointed
 
@@ -179,8 +180,9 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label:
     """
     rows = labelled.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
     rows = bounded_sample(rows, "doc_id", max_rows).withColumn("digest", F.xxhash64("text"))
-    first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    rows = checkpointed(rows.join(first, ["digest", "doc_id"], "left_semi"))
+    # One id for each text, at most ``max_rows``: sent to all tasks, so that no text is shuffled.
+    first = checkpointed(rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    rows = stored(rows.drop("digest").join(F.broadcast(first), "doc_id", "left_semi"))
     calibrating = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
     learning = rows.where(~calibrating)
     counts = dict(learning.groupBy("toxic").count().collect())
