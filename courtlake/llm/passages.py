@@ -15,7 +15,7 @@ The search goes from short windows to long ones and extends only what repeats:
    windows. Only these are taken apart, each different stretch once.
 
 A seed without a second occurrence drops out after the first step. Windows are told apart by
-64-bit hashes of their words. Rows are counted before they are shuffled, and
+128-bit hashes of their words. Rows are counted before they are shuffled, and
 no group of equal windows is ever gathered in one place.
 
 Words are separated by ASCII white space and otherwise unchanged; a NULL text has none.
@@ -31,50 +31,32 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from courtlake.sources.workspace import checkpointed, new_lake
+from courtlake.llm.storage import stored
+from courtlake.sources.workspace import checkpointed
 
 WINDOW = 35
 SEED_WORDS = 8
 STRETCH = 1 << 20  # windows looked at together in a very long text
-BASE = np.uint64(0x9E3779B97F4A7C17)
-BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-BYTE_VALUES = np.random.default_rng(35).integers(1, 1 << 64, 256, dtype="u8")
-IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+MEMO_WORDS = 500_000
 PLACE_BITS = 22
 DOCS_AT_ONCE = 256
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared work folder as Parquet, a fraction of the size of a checkpoint."""
-    path = f"{new_lake(df.sparkSession, 'passages')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+class WordHashes(dict):
+    """128-bit hashes of words, those met before remembered."""
 
-
-class WordHashes:
-    """64-bit hashes of the words of a text, without taking the text apart.
-
-    The bytes are the coefficients of a polynomial modulo 2^64. A word's part of it is the difference
-    of two running sums, divided by the power at which the word starts.
-    """
-
-    def __init__(self):
-        self.powers = self.inverses = np.ones(1, "u8")
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = value = xxh3_128_digest(word)
+        return value
 
     def of(self, text: str | None) -> np.ndarray:
-        data = np.frombuffer((text or "").encode("utf-8", "replace"), "u1")
-        if len(data) > len(self.powers):
-            factors = np.full((2, 2 * len(data)), [[BASE], [BASE_INVERSE]])
-            factors[:, 0] = 1
-            self.powers, self.inverses = np.cumprod(factors, axis=1, dtype="u8")
-        inside = np.zeros(len(data) + 2, bool)
-        np.take(IN_WORD, data, out=inside[1:-1])
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, stops = edges[::2], edges[1::2]
-        sums = np.zeros(len(data) + 1, "u8")
-        np.cumsum(BYTE_VALUES[data] * self.powers[: len(data)], out=sums[1:])
-        return (sums[stops] - sums[starts]) * self.inverses[starts]
+        """The two halves of the hash (half, word) of every word of a text."""
+        if len(self) > MEMO_WORDS:
+            self.clear()
+        words = (text or "").encode("utf-8", "replace").split()
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u8").reshape(-1, 2).T
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -85,11 +67,14 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every window of ``length`` words, by doubling the length as often as it fits."""
+    """Hash of every window of ``length`` words, by doubling the length as often as it fits.
+
+    Halves of hashes are (half, word); each is taken further by itself.
+    """
     have = 1
     while 2 * have <= length:
-        words, have = _joined(words[:-have], words[have:]), 2 * have
-    return _joined(words[: have - length], words[length - have :]) if have < length else words
+        words, have = _joined(words[..., :-have], words[..., have:]), 2 * have
+    return _joined(words[..., : have - length], words[..., length - have :]) if have < length else words
 
 
 def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
@@ -100,11 +85,14 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def spans(words: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
-    """Seeds of a text: the first and last window each stands for, its hash, and the hash of these windows together."""
-    found = [[np.empty(0, "i8")] * 4]
-    for begin in range(0, len(words) - window + 1, STRETCH):
-        part = words[begin : begin + STRETCH + window - 1]
-        whole, seeds = window_hashes(part, window), window_hashes(part, SEED_WORDS)
+    """Seeds of a text: the first and last window each stands for, its hash, and the hash of these windows together.
+
+    A seed's hash is one half of 64 bits, as seeds that only look alike are told apart later.
+    """
+    found = [[np.empty(0, "i8")] * 5]
+    for begin in range(0, words.shape[1] - window + 1, STRETCH):
+        part = words[:, begin : begin + STRETCH + window - 1]
+        whole, seeds = window_hashes(part, window), window_hashes(part[0], SEED_WORDS)
         # The place in the low bits makes the leftmost of equal seeds the smallest.
         places = np.uint64((1 << PLACE_BITS) - 1)
         ranked = seeds & ~places | np.arange(len(seeds), dtype="u8")
@@ -112,8 +100,8 @@ def spans(words: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         last = np.append(first[1:], len(chosen)) - 1
         shape = ((last - first) * window + chosen[first] - first).astype("u8")
-        span = _joined(_joined(whole[first], whole[last]), shape)
-        found.append([first + begin, last + begin, seeds[chosen[first]].view("i8"), span.view("i8")])
+        span = _joined(_joined(whole[:, first], whole[:, last]), shape)
+        found.append([first + begin, last + begin, seeds[chosen[first]].view("i8"), *span.view("i8")])
     return [np.concatenate(column) for column in zip(*found)]
 
 
@@ -134,15 +122,15 @@ def _find_spans(docs: DataFrame, window: int) -> DataFrame:
             for at in range(0, len(batch), DOCS_AT_ONCE):
                 part = batch.iloc[at : at + DOCS_AT_ONCE]
                 found = [spans(hashes.of(text), window) for text in part["text"]]
-                first, last, seed, span = (np.concatenate(column) for column in zip(*found))
+                first, last, seed, span, more = (np.concatenate(column) for column in zip(*found))
                 ids = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found])
-                yield pd.DataFrame({"doc_id": ids, "first": first, "last": last, "seed": seed, "span": span})
+                yield pd.DataFrame({"doc_id": ids, "first": first, "last": last, "seed": seed, "span": span, "span_more": more})
 
-    return docs.mapInPandas(run, "doc_id long, first int, last int, seed long, span long")
+    return docs.mapInPandas(run, "doc_id long, first int, last int, seed long, span long, span_more long")
 
 
 def _window_hashes_at(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, hash`` for the windows of the given stretches (counted in windows)."""
+    """``doc_id, start, hash, hash_more`` for the windows of the given stretches (counted in windows)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -152,33 +140,35 @@ def _window_hashes_at(docs: DataFrame, stretches: DataFrame, window: int) -> Dat
                 part, found = batch.iloc[at : at + DOCS_AT_ONCE], []
                 for text, starts, stops in zip(part["text"], part["starts"], part["stops"]):
                     whole = window_hashes(hashes.of(text), window)
-                    places = np.flatnonzero(_covered(starts, stops, len(whole)))
-                    found.append((places, whole[places].view("i8")))
-                starts, values = (np.concatenate(column) for column in zip(*found))
-                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found]), "start": starts, "hash": values})
+                    places = np.flatnonzero(_covered(starts, stops, whole.shape[1]))
+                    found.append((places, *whole[:, places].view("i8")))
+                starts, values, more = (np.concatenate(column) for column in zip(*found))
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found]), "start": starts, "hash": values, "hash_more": more})
 
     # A left join, as in without_repeats: both then read the same shuffled texts.
     joined = docs.join(_stretches_by_document(stretches), "doc_id", "left")
-    return joined.mapInPandas(run, "doc_id long, start int, hash long")
+    return joined.mapInPandas(run, "doc_id long, start int, hash long, hash_more long")
 
 
 def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, start, stop``: stretches of words covered by repeated windows; they may overlap."""
+    span = ["span", "span_more"]
     found = stored(_find_spans(docs, window))
-    by_seed = found.groupBy("seed").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("mixed"))
+    by_seed = found.groupBy("seed").agg(F.count("*").alias("n"), ((F.min("span") != F.max("span")) | (F.min("span_more") != F.max("span_more"))).alias("mixed"))
     repeated = stored(found.join(checkpointed(by_seed.where("n > 1").drop("n")), "seed"))
     mixed = repeated.where("mixed")
     # Equal spans have equal lengths, so these three describe one real occurrence.
     one = [F.min("doc_id").alias("doc_id"), F.min_by("first", "doc_id").alias("first"), F.min(F.col("last") - F.col("first")).alias("more")]
-    different = checkpointed(mixed.groupBy("seed", "span").agg(F.count("*").alias("n"), *one))
-    copies = mixed.join(different.where("n > 1").select("seed", "span"), ["seed", "span"])
+    different = checkpointed(mixed.groupBy("seed", *span).agg(F.count("*").alias("n"), *one))
+    copies = mixed.join(different.where("n > 1").select("seed", *span), ["seed", *span])
     whole = repeated.where("not mixed").unionByName(copies.select(repeated.columns))
     settled = whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + window).alias("stop"))
 
     apart = different.select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("more") + 1).alias("stop"))
     windows = _window_hashes_at(docs, apart, window)
-    again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    single = windows.join(again, "hash").select("doc_id", "start", (F.col("start") + window).alias("stop"))
+    window_hash = ["hash", "hash_more"]
+    again = windows.groupBy(*window_hash).agg(F.count("*").alias("n")).where("n > 1").select(*window_hash)
+    single = windows.join(again, window_hash).select("doc_id", "start", (F.col("start") + window).alias("stop"))
     return settled.unionByName(single)
 
 
