@@ -30,13 +30,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.llm.training_rows import bounded_sample
+from courtlake.llm.training_rows import sample_per_group
 
 UNDETERMINED = "und"
 STRETCH = 64
 BUCKETS = 1 << 16  # weights that hashed features share
 MAX_TRAINING_ROWS = 2000
-LEXICON_WORDS = 2000  # per language
 EPOCHS = 30
 LEARNING_RATE = 0.3
 SHRINKAGE = 1e-3
@@ -255,15 +254,13 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     counts = dict(rows.groupBy("lang").count().collect())
     labels = tuple(sorted(counts))
-    texts = []
-    for number, label in enumerate(labels):
-        chosen = bounded_sample(rows.where(F.col("lang") == label), "doc_id", max_rows // len(labels))
-        texts += [(words_of(row.text), number) for row in chosen.orderBy("doc_id").select("text").collect()]
+    chosen = sample_per_group(rows, "doc_id", "lang", counts, max_rows // max(1, len(labels)))
+    texts = [(words_of(row.text), labels.index(row.lang)) for row in chosen.orderBy("lang", "doc_id").select("lang", "text").collect()]
     lexicon: dict[str, tuple[int, ...]] = {}
     for number in range(len(labels)):
         # Words of half the texts only, so that the model also learns to do without the lists.
         counted = pd.Series([word for words, label in texts[::2] if label == number for word in set(words)], dtype=object).value_counts()
-        for word in sorted(counted.index[counted > 2], key=lambda w: (-counted[w], w))[:LEXICON_WORDS]:
+        for word in sorted(counted.index[counted > 2]):
             lexicon[word] = (*lexicon.get(word, ()), number)
     texts = [(words, label) for words, label in texts if words]
     if not texts:
