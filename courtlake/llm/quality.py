@@ -23,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtlake.llm.storage import stored
 from courtlake.llm.training_rows import bounded_sample
 from courtlake.sources.workspace import checkpointed
 
@@ -31,6 +32,7 @@ TREES = 12
 DEPTH = 3
 LASSO = 0.002
 SEED = 7
+GOOD_FROM = 0.5
 
 # One condition of a rule: statistic, whether it must be above the threshold, threshold.
 Condition = tuple[str, bool, float]
@@ -120,6 +122,15 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label:
 
 
 def score(docs: DataFrame, model: RuleEnsemble, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from one half on)."""
+    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from one half on), in place of columns of these names."""
     scored = with_statistics(docs, text).withColumn("score", model.score())
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("__stats")
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int")).drop("__stats")
+
+
+def keep_good(docs: DataFrame, model: RuleEnsemble, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score one half or more, all columns as they were.
+
+    Scores are stored first: a filter on the rules themselves would compute the statistics again for each of them.
+    """
+    scored = with_statistics(docs, text).withColumn("__score", model.score()).drop("__stats")
+    return stored(scored).where(F.col("__score") >= GOOD_FROM).select(*docs.columns)

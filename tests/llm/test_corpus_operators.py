@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -199,3 +200,45 @@ def test_labels_match_a_sum_over_all_paths():
         for pair in itertools.pairwise(path):
             switches[pair] += weight
     assert np.allclose(found[:, :, 0], labels / total) and np.allclose(expected, switches / total)
+
+
+def test_long_words_that_differ_everywhere_are_told_apart(spark):
+    # The Thue-Morse sequence and its opposite look equal to any polynomial hash modulo a power of two.
+    marks = [bin(i).count("1") % 2 for i in range(1024)]
+    same = " ".join(f"w{i}" for i in range(34))
+    texts = [f"{same} {''.join('ab'[mark ^ flip] for mark in marks)}" for flip in (0, 1)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [row.n_removed for row in passages.without_repeats(table).collect()] == [0, 0]
+    assert passages.without_repeats(table.union(table.selectExpr("doc_id + 2", "text"))).where("n_removed = 35").count() == 4
+
+
+def test_sizes_and_checksums_of_shards(docs, rows):
+    placed = {row.doc_id: row for row in sharding.place(docs, shards=5).collect()}
+    for doc_id, text, *_ in rows:
+        data = (text or "").encode()
+        assert (placed[doc_id].size, placed[doc_id].text_crc32) == (len(data) + 16, zlib.crc32(data))
+
+
+def test_targets_of_the_mix(docs, rows):
+    sizes = defaultdict(int)
+    for _, text, _, source, *_ in rows:
+        sizes[source] += len((text or "").encode().split())
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), itertools.cycle((5, 2, 1))))
+    total, targets = 1.5 * sum(sizes.values()), {}
+    while len(targets) < len(sizes):
+        rest = {source: weight for source, weight in weights.items() if source not in targets}
+        left = total - sum(targets.values())
+        shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
+        over = {source: 2.0 * sizes[source] for source in rest if shares[source] > 2 * sizes[source]}
+        targets |= over or shares
+    source_of = {row[0]: row[3] for row in rows}
+    for row in mixing.mix(docs).collect():
+        assert row.source_size == sizes[source_of[row.doc_id]] and row.target == pytest.approx(targets[source_of[row.doc_id]])
+
+
+def test_good_rows_keep_their_columns(spark):
+    made = [(i, "fine words here" if i % 2 else "BAD WORDS HERE", i % 2, 99, i) for i in range(40)]
+    table = spark.createDataFrame(made, "doc_id long, text string, quality int, score int, predicted int")
+    kept = quality.keep_good(table, quality.fit(table))
+    assert kept.columns == table.columns and sorted(map(tuple, kept.collect())) == [row for row in made if row[2]]
+    assert quality.keep_good(table.where("false"), quality.fit(table)).count() == 0
