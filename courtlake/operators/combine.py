@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtlake.functions import columns as C
 from courtlake.schemas import GAME_SIDE_COLUMNS, PLAYER_GAMES_COLUMNS
 
 _PLAYER_SIDE = ("player_name", "position", "age", "height", "weight", "country", "season_exp")
@@ -62,10 +63,13 @@ def player_games(box: DataFrame, games: DataFrame, players: DataFrame, keep: tup
     """
     b = on_complete_days(box, games).alias("b")
     p = players.select("player_id", *_PLAYER_SIDE).alias("p")
-    g = games.alias("g")
-    with_players = b.join(p, F.col("b.player_id") == F.col("p.player_id"), "inner")
-    joined = with_players.join(
-        g,
+    return _with_games(b.join(p, F.col("b.player_id") == F.col("p.player_id"), "inner"), games, keep)
+
+
+def _with_games(rows: DataFrame, games: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Add the game of the same day and team to box-score rows ``b`` that have met their players ``p``."""
+    joined = rows.join(
+        games.alias("g"),
         (F.col("b.day") == F.col("g.day"))
         & (F.col("b.game_id") == F.col("g.game_id"))
         & (F.col("b.team_id") == F.col("g.team_id")),
@@ -78,6 +82,24 @@ def player_games(box: DataFrame, games: DataFrame, players: DataFrame, keep: tup
     return joined.select(*cols)
 
 
+def player_games_as_played(box: DataFrame, games: DataFrame, versions: DataFrame) -> DataFrame:
+    """The player-per-game table with the profile that each player had on the day of the game, and its ``version``.
+
+    ``versions`` comes from :func:`courtlake.operators.history.profile_versions`. A row takes the highest version
+    that began on or before its day (UTC), or the first one if none had. All versions of a player travel in one row,
+    so the join neither drops nor repeats a box score however often a profile changed.
+    """
+    fields = [c for c in _PLAYER_SIDE if c != "age"]
+    held = F.struct("version", C.utc_date(F.col("valid_from")).alias("since"), "born", *fields)
+    players = versions.groupBy("player_id").agg(F.array_sort(F.collect_list(held)).alias("versions"))
+    rows = on_complete_days(box, games).join(players, "player_id", "inner")
+    begun = F.filter("versions", lambda v: v["since"] <= F.col("day"))
+    rows = rows.withColumn("held", F.coalesce(F.try_element_at(begun, F.lit(-1)), F.get("versions", F.lit(0))))
+    age = C.age_years(F.col("held.born"), F.col("day"))
+    b = rows.select(*box.columns, F.struct("held.*", age.alias("age")).alias("p"), F.col("held.version").alias("version"))
+    return _with_games(b.alias("b"), games, ("version",))
+
+
 def unmatched_game_rows(box: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """Kept box rows (complete day, known player) that no game row matches.
 

@@ -73,9 +73,12 @@ def in_range(column: str, lo, hi) -> Column:
 
 
 def options(column: str, selected: Sequence, exclude: bool = False, required: bool = False) -> Column | None:
-    """Multi-select filter. Empty selects all; ``exclude`` keeps NULL values unless ``required`` asks for a value."""
+    """Multi-select filter. Empty selects all; ``exclude`` keeps NULL values unless ``required`` asks for a value.
+
+    ``required`` without a selection keeps the rows that have a value, and with ``exclude`` those that have none.
+    """
     if not selected:
-        return exists(column) if required else None
+        return (~exists(column) if exclude else exists(column)) if required else None
     hit = F.col(column).isin(list(selected))
     chosen = ~F.coalesce(hit, F.lit(False)) if exclude else hit
     return chosen & exists(column) if required else chosen

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions import columns as C
@@ -106,20 +106,15 @@ def latest_profiles(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, "PERSON_ID", "fetched_at")
 
 
-def normalize_players(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """Raw profiles to the ``players`` table, one row per player.
+# The profile fields that the player table is derived from. Only these are packed into latest-row
+# aggregates, so that a scan reads no other profile column.
+PROFILE_FIELDS = ("PERSON_ID", "FIRST_NAME", "LAST_NAME", "BIRTHDATE", "COUNTRY", "HEIGHT", "WEIGHT", "SEASON_EXP",
+                  "POSITION", "TEAM_ID", "TEAM_CITY", "TEAM_NAME", "fetched_at")
 
-    The latest fetch of a player wins. Names join first and last name (or
-    city and nickname) with one space, skipping NULL parts. Age is in whole
-    years on ``as_of`` (default: the current date) and NULL when the birth
-    date is not in the full ``yyyy-MM-ddTHH:mm:ss`` form.
-    """
-    # Only the fields used below are packed into the latest-row aggregate, so
-    # the scan reads no other profile column.
-    used = ("PERSON_ID", "FIRST_NAME", "LAST_NAME", "BIRTHDATE", "COUNTRY", "HEIGHT", "WEIGHT", "SEASON_EXP",
-            "POSITION", "TEAM_ID", "TEAM_CITY", "TEAM_NAME", "fetched_at")
-    latest = latest_profiles(raw.select(*used))
-    return latest.select(
+
+def profile_columns() -> list[Column]:
+    """The typed columns of the player table, all but the age, from a raw profile row."""
+    return [
         C.as_int(F.col("PERSON_ID")).alias("player_id"),
         C.full_name(F.col("FIRST_NAME"), F.col("LAST_NAME")).alias("player_name"),
         F.col("COUNTRY").alias("country"),
@@ -129,5 +124,16 @@ def normalize_players(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame
         F.col("POSITION").alias("position"),
         C.as_int(F.col("TEAM_ID")).alias("team_id"),
         C.full_name(F.col("TEAM_CITY"), F.col("TEAM_NAME")).alias("team_name"),
-        C.age_years(C.birth_date(F.col("BIRTHDATE")), as_of).alias("age"),
-    )
+    ]
+
+
+def normalize_players(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Raw profiles to the ``players`` table, one row per player.
+
+    The latest fetch of a player wins. Names join first and last name (or
+    city and nickname) with one space, skipping NULL parts. Age is in whole
+    years on ``as_of`` (default: the current date) and NULL when the birth
+    date is not in the full ``yyyy-MM-ddTHH:mm:ss`` form.
+    """
+    latest = latest_profiles(raw.select(*PROFILE_FIELDS))
+    return latest.select(*profile_columns(), C.age_years(C.birth_date(F.col("BIRTHDATE")), as_of).alias("age"))

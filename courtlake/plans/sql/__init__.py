@@ -7,7 +7,8 @@ names. Files may use shared relations, composed in front of them by
 tables), ``complete_days``, ``usage`` (the player-per-game table, from
 ``player_games.sql``), ``filtered`` (its rows under the saved default
 filters) and ``saved_rows`` (its rows tagged with every saved filter state
-they pass, from ``saved_filter_rows.sql``) and ``published`` (the serving
+they pass, from ``saved_filter_rows.sql``), ``versions`` (player profiles
+over time, from ``profile_versions.sql``) and ``published`` (the serving
 table, from ``publish_documents.sql``). The test suite runs both sides
 and compares the results.
 """
@@ -18,7 +19,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent
 
-_SHARED = ("player_games", "saved_filter_rows")
+_SHARED = ("player_games", "profile_versions", "saved_filter_rows")
 
 _LAKE = (
     "games AS ({games}),\n"
@@ -49,6 +50,7 @@ def check_sql(name: str) -> str:
     )
     return (
         f"WITH {lake}"
+        f"versions AS ({load('profile_versions')}),\n"
         f"usage AS ({load('player_games')}),\n"
         f"filtered AS ({_FILTERED}),\n"
         f"saved_rows AS ({load('saved_filter_rows')}),\n"

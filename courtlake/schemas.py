@@ -100,6 +100,7 @@ RAW_SCHEMAS = {
     "game_log": RAW_GAME_LOG,
     "box_scores": RAW_BOX_SCORES,
     "player_profiles": RAW_PLAYER_PROFILES,
+    "later_profiles": RAW_PLAYER_PROFILES,
     "active_roster": ACTIVE_ROSTER,
 }
 

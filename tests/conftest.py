@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("game_log", "box_scores", "player_profiles", "season_calendar", "filter_states", "active_roster")
+RAW_TABLES = ("game_log", "box_scores", "player_profiles", "season_calendar", "filter_states", "active_roster", "later_profiles")
 
 
 def data_root() -> str:

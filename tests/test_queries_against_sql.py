@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtlake.plans import controls, dashboard, quality
+from courtlake.plans import controls, dashboard, quality, seasonal
 from courtlake.plans import sql as check_sql
 
 from .conftest import duck
@@ -11,7 +11,7 @@ from .helpers import bag
 JOBS = {
     name: fn
     for name in check_sql.names()
-    for fn in [getattr(dashboard, name, None) or getattr(controls, name, None) or getattr(quality, name, None)]
+    for fn in [getattr(dashboard, name, None) or getattr(controls, name, None) or getattr(quality, name, None) or getattr(seasonal, name, None)]
     if fn is not None
 }
 
