@@ -15,8 +15,8 @@ Layout under the lake root::
 Each layer is one plan over all (or the selected) days, and each
 day-partitioned write replaces only the days it computes. A rerun on the
 same input rewrites the same content, so the refresh is idempotent; the
-player snapshot and ``as_of`` affect every day, so a new snapshot needs a
-full refresh.
+player snapshot and ``as_of`` affect every day, so a new snapshot combines all
+days again (:func:`replace_players`) but publishes only what it changed.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlake.operators import combine, normalize
+from courtlake.operators import combine, diagnostics, normalize
 from courtlake.plans.season import SNAPSHOT_AS_OF, Season
 from courtlake.schemas import RAW_BOX_SCORES, RAW_GAME_LOG, RAW_PLAYER_PROFILES, SERVING_COLUMNS
 from courtlake.sources import lake as L
@@ -148,6 +148,39 @@ def publish(spark: SparkSession, paths: LakePaths, days: Iterable[dt.date] | Non
     return S.upsert(spark, paths.serving, S.with_document_id(usage))
 
 
+def publish_changes(spark: SparkSession, paths: LakePaths, index: str) -> DataFrame:
+    """Publish only documents that are new or differ from the stored ones; returns ``doc_id, change, changed_columns``.
+
+    Their new versions are also written as bulk-load files for the search index, so that neither the index nor the
+    serving table takes in documents that stayed the same.
+    """
+    fs = LakeFS(spark)
+    latest = S.latest_per_document(S.with_document_id(L.read_table(spark, paths.player_games)))
+    found = diagnostics.changed_documents(latest, L.read_table(spark, paths.serving), SERVING_COLUMNS)
+    path = fs.fresh_dir(paths.report("changed_documents"), "run")
+    found.write.parquet(path)
+    changes = spark.read.parquet(path)
+    documents = changes.drop("change", "changed_columns")
+    S.write_bulk(documents, fs.fresh_dir(f"{paths.root}/bulk", index), index)
+    S.upsert(spark, paths.serving, documents)
+    return changes.select("doc_id", "change", "changed_columns")
+
+
+def replace_players(spark: SparkSession, lake: str, profiles: DataFrame, as_of: dt.date | None, index: str) -> DataFrame:
+    """Bring a refreshed lake up to date with a new player snapshot; returns the documents that changed.
+
+    The snapshot replaces the one before it as a whole, and every day is combined again. Documents of players
+    that it lacks stay as they are, since publishing never deletes.
+    """
+    paths = LakePaths(lake.rstrip("/"))
+    R.write_raw(normalize.latest_profiles(profiles), paths.raw("player_profiles"), by=None)
+    landed = R.read_raw(spark, paths.raw("player_profiles"), RAW_PLAYER_PROFILES)
+    L.write_table(normalize.normalize_players(landed, as_of), paths.formatted("players"), by=None)
+    combine_layer(spark, paths)
+    compact_layers(spark, paths)
+    return publish_changes(spark, paths, index)
+
+
 def read_serving_table(spark: SparkSession, paths: LakePaths) -> DataFrame:
     return L.read_table(spark, paths.serving).select(*SERVING_COLUMNS)
 

@@ -9,7 +9,8 @@ tables), ``complete_days``, ``usage`` (the player-per-game table, from
 filters) and ``saved_rows`` (its rows tagged with every saved filter state
 they pass, from ``saved_filter_rows.sql``), ``versions`` (player profiles
 over time, from ``profile_versions.sql``) and ``published`` (the serving
-table, from ``publish_documents.sql``). The test suite runs both sides
+table, from ``publish_documents.sql``) and ``next_published`` (the same
+after the next player snapshot). The test suite runs both sides
 and compares the results.
 """
 
@@ -42,9 +43,26 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _SHARED)
 
 
+def _next_snapshot() -> str:
+    """``next_published``: the serving table once the later profiles have replaced the players, ages on 2025-07-07."""
+    players = load("normalize_players").replace("FROM player_profiles", "FROM later_profiles").replace("2025-06-07", "2025-07-07")
+    documents = load("publish_documents").replace("JOIN players p", "JOIN next_players p")
+    return (
+        f"next_players AS ({players}),\n"
+        f"combined_again AS ({documents}),\n"
+        "next_published AS (SELECT * FROM combined_again UNION ALL SELECT * FROM published"
+        " WHERE doc_id NOT IN (SELECT doc_id FROM combined_again)),\n"
+    )
+
+
 def check_sql(name: str) -> str:
     """Runnable DuckDB SQL for job ``name``, with the shared relations in front."""
-    body = load(name).strip().rstrip(";")
+    return with_relations(load(name))
+
+
+def with_relations(query: str) -> str:
+    """``query`` with the shared relations in front."""
+    body = query.strip().rstrip(";")
     lake = _LAKE.format(
         games=load("normalize_games"), box=load("normalize_box_scores"), players=load("normalize_players")
     )
@@ -55,6 +73,7 @@ def check_sql(name: str) -> str:
         f"filtered AS ({_FILTERED}),\n"
         f"saved_rows AS ({load('saved_filter_rows')}),\n"
         f"published AS ({load('publish_documents')}),\n"
+        f"{_next_snapshot()}"
         f"answer AS ({body})\n"
         "SELECT * FROM answer"
     )

@@ -24,6 +24,8 @@ from courtlake.sources.fs import LakeFS
 
 STAGING_PREFIX = "_staging"
 SUPERSEDED_PREFIX = "_superseded"
+# Marks a staging folder whose partitions must all reach the table.
+COMMITTED = "_committed"
 
 
 def write_table(df: DataFrame, path: str, by: str | None = "day") -> None:
@@ -46,10 +48,7 @@ def read_table(spark: SparkSession, path: str, by: str | None = "day") -> DataFr
     Folders named ``day=yyyy-MM-dd`` are read as dates directly; folders named
     ``day=YYYYMMDD`` (inferred as numbers) are read through that pattern.
     """
-    fs = LakeFS(spark)
-    _roll_snapshot_forward(fs, path)
-    if by:
-        _roll_forward(fs, path, by)
+    finish_swaps(LakeFS(spark), path, by)
     df = spark.read.parquet(path)
     if by and by in df.columns:
         kind = df.schema[by].dataType.typeName()
@@ -60,6 +59,13 @@ def read_table(spark: SparkSession, path: str, by: str | None = "day") -> DataFr
     return df
 
 
+def finish_swaps(fs: LakeFS, path: str, by: str | None = "day") -> None:
+    """Finish what earlier runs had decided to put in place, but were stopped from doing."""
+    _roll_snapshot_forward(fs, path)
+    if by:
+        _roll_forward(fs, path, by)
+
+
 def _day_dirs(fs: LakeFS, path: str, by: str) -> list[tuple[str, str]]:
     return [(name, full) for name, full, is_dir in fs.list(path) if is_dir and name.startswith(f"{by}=")]
 
@@ -70,6 +76,9 @@ def _roll_forward(fs: LakeFS, path: str, by: str) -> None:
         if not (is_dir and name.startswith(STAGING_PREFIX)):
             continue
         run = name[len(STAGING_PREFIX) :]
+        if fs.exists(f"{staging}/{COMMITTED}"):
+            _apply_staged(fs, path, staging, by)
+            continue
         for day, staged in _day_dirs(fs, staging, by):
             if not fs.exists(f"{path}/{day}") and fs.exists(f"{path}/{SUPERSEDED_PREFIX}{run}/{day}"):
                 fs.rename(staged, f"{path}/{day}")
@@ -97,6 +106,35 @@ def _swap(fs: LakeFS, path: str, aside: str, staged: str) -> None:
         fs.rename(staged, path)
 
 
+def _apply_staged(fs: LakeFS, path: str, staging: str, by: str) -> None:
+    """Put the partitions of a committed staging folder in place; those already there are skipped."""
+    run = staging.rsplit("/", 1)[1][len(STAGING_PREFIX) :]
+    for name, staged in _day_dirs(fs, staging, by):
+        aside = f"{path}/{SUPERSEDED_PREFIX}{run}/{name}"
+        if fs.exists(f"{path}/{name}") and not fs.exists(aside):
+            fs.rename(f"{path}/{name}", aside)
+        if fs.exists(staged):
+            fs.rename(staged, f"{path}/{name}")
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, values: list, by: str = "day") -> None:
+    """Replace the partitions ``values`` of a table by the rows of ``df``, all of them or none.
+
+    ``df`` may read the table itself; a partition for which it has no rows is left empty. The new partitions are written aside
+    and then marked as committed. A run that stops before the mark leaves the table as it was, and one
+    that stops later is finished by the next reader. Superseded partitions are kept aside.
+    """
+    fs = LakeFS(spark)
+    finish_swaps(fs, path, by)
+    staging = fs.fresh_dir(path, STAGING_PREFIX)
+    df.hint("rebalance", by).write.partitionBy(by).parquet(staging)
+    for value in values:
+        fs.mkdirs(f"{staging}/{by}={value}")
+    fs.mkdirs(f"{staging}/{COMMITTED}")
+    _apply_staged(fs, path, staging, by)
+    fs.remove_own(staging)
+
+
 def retire_partitions(spark: SparkSession, path: str, values: list[str], by: str = "day") -> None:
     """Move whole partitions aside (for days whose recomputed result is empty)."""
     fs = LakeFS(spark)
