@@ -162,3 +162,16 @@ def cascade(df: DataFrame, lists: Sequence[tuple[int, Column, Column]], name: st
     )
     exploded = df.select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p")).select("p.*")
     return exploded.groupBy("control", "value").agg(F.count(F.lit(1)).alias(name))
+
+
+def exists_counts(df: DataFrame, controls: Sequence[tuple[int, str]]) -> DataFrame:
+    """``control, field, exists_rows, missing_rows`` for every ``(control number, field)``, in one scan.
+
+    These are the rows that a control's "exists" switch keeps, and those that it keeps in exclude mode.
+    """
+    counts = df.agg(F.count(F.lit(1)).alias("_all"), *(F.count(c).alias(c) for _, c in controls))
+    lines = [
+        F.struct(F.lit(n).alias("control"), F.lit(c).alias("field"), F.col(c).alias("exists_rows"), (F.col("_all") - F.col(c)).alias("missing_rows"))
+        for n, c in controls
+    ]
+    return counts.select(F.explode(F.array(*lines)).alias("line")).select("line.*")

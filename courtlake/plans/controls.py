@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlake.operators.aggregates import bounds, cascade, facet
-from courtlake.operators.filters import CONTROL_INDEX, Filters
+from courtlake.operators.aggregates import bounds, cascade, exists_counts, facet
+from courtlake.operators.filters import CONTROL_INDEX, CONTROLS, Filters
 from courtlake.plans.season import Season
 
 # The text typed into the team control's search box for the search job.
@@ -73,3 +73,9 @@ def cascade_options(spark: SparkSession, folder: str, filters: Filters | None =
         (CONTROL_INDEX[name], F.col(name).cast("string"), filters.before(name)) for name in OPTION_CONTROLS
     ]
     return cascade(Season(spark, folder).player_games(), lists)
+
+
+def control_exists_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each option control keeps with its "exists" switch on, and how many in exclude mode."""
+    lists = [(number, name) for number, (name, kind) in enumerate(CONTROLS) if kind == "options"]
+    return exists_counts(Season(spark, folder).filtered(), lists)

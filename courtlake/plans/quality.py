@@ -107,3 +107,9 @@ def validate_raw_schemas(spark: SparkSession, folder: str, fail: bool = True) ->
         result.show(truncate=False)
         raise RawSchemaError("raw key fields unreadable under the declared schema: " + ", ".join(failed))
     return result
+
+
+def unreconciled_box_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Team games to fetch again: their box scores are missing or don't add up to the final score."""
+    season = Season(spark, folder)
+    return diagnostics.unreconciled_box_scores(season.raw("game_log"), season.raw("box_scores"))

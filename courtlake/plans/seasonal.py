@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.operators import combine, form, history, ratings
+from courtlake.operators import combine, form, history, participation, ratings, teammates
 from courtlake.operators.filters import Filters
 from courtlake.plans.season import Season
 from courtlake.schemas import PLAYER_GAMES_COLUMNS
@@ -60,3 +60,15 @@ def scoring_over_time(spark: SparkSession, folder: str) -> DataFrame:
 def season_stat_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Games, wins and average statistics of every player in every season phase."""
     return form.stat_lines(Season(spark, folder).player_games())
+
+
+def participation_in_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Different players and games in the 7, 30 and 90 days up to every day, from stored summaries of each day."""
+    path = f"{new_lake(spark, 'participation')}/summaries/participation"
+    participation.summarise_days(Season(spark, folder).player_games().where("pts is not null")).write.parquet(path)
+    return participation.in_periods(spark.read.parquet(path))
+
+
+def teammate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Games and wins of every two teammates, together and apart."""
+    return teammates.teammate_pairs(Season(spark, folder).player_games())

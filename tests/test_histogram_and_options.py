@@ -40,6 +40,7 @@ def test_an_option_filter_can_require_a_value(games):
     count = lambda *args, **switches: games.where(options("team", *args, **switches)).count()
     assert options("team", ()) is None
     assert count((), required=True) == 3
+    assert count((), exclude=True, required=True) == count(()) - 3
     assert count(("a",), exclude=True) == 2
     assert count(("a",), exclude=True, required=True) == 1
     assert Filters(required=frozenset({"country"})).control("country") is not None

@@ -7,10 +7,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from courtlake.operators import combine, history, ratings
+from courtlake.operators import combine, history, participation, ratings
 from courtlake.plans import seasonal
+from courtlake.plans import sql as check_sql
 from courtlake.schemas import RAW_GAME_LOG, RAW_PLAYER_PROFILES
 
+from .conftest import duck
 from .helpers import bag
 
 
@@ -129,3 +131,23 @@ def test_buckets_do_not_depend_on_the_time_zone(spark, small):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert bag(rows) == want
     assert len({sum(r.rows for r in rows if r.unit == unit) for unit in ("day", "week", "month")}) == 1
+
+
+DISTINCT_IN_PERIODS = """
+WITH played AS (SELECT "day", player_id, game_id FROM usage WHERE pts IS NOT NULL)
+SELECT last_day, length, count(DISTINCT player_id) AS players, count(DISTINCT game_id) AS games
+FROM (
+    SELECT CAST(unnest(generate_series(min("day"), max("day"), INTERVAL 1 DAY)) AS DATE) AS last_day FROM played
+) CROSS JOIN (VALUES (7), (30), (90)) AS periods (length)
+LEFT JOIN played ON "day" BETWEEN last_day - length + 1 AND last_day
+GROUP BY ALL
+"""
+
+
+def test_counts_from_summaries_are_within_five_percent(spark, odd):
+    want = {(last, length): counts for last, length, *counts in duck(odd).execute(check_sql.with_relations(DISTINCT_IN_PERIODS)).fetchall()}
+    found = {(r.last_day, r.length): [r.players, r.games] for r in seasonal.participation_in_periods(spark, odd).collect()}
+    assert found.keys() == want.keys()
+    assert all(abs(a - b) <= 0.05 * b for key in want for a, b in zip(found[key], want[key]))
+    none = participation.summarise_days(spark.createDataFrame([], "day date, player_id int, game_id int"))
+    assert participation.in_periods(none).count() == 0
