@@ -43,6 +43,7 @@ BEYOND_LATIN = re.compile("[^\0-\u024f]")
 MEMO_PIECES = 400_000  # pieces kept per worker; beyond it they are encoded anew
 MEMO_STATES = 200_000  # states kept per worker, likewise
 MEMO_PIECE_CHARS = 64
+ROWS_AT_ONCE = 500  # whose ids and decoded texts a worker holds before it passes them on
 DECODE_IDS = 65_536
 
 
@@ -258,8 +259,9 @@ class Codec:
             pieces, split = shared.value, splitter(pattern)
             tokens = pieces.transducer.tokens
             for batch in batches:
-                ids = pieces.encode(batch, split)
-                yield pd.DataFrame({"ids": ids, "decoded": ["".join(decode_stream(tokens, packed)) for packed in ids]}, dtype=object)
+                for at in range(0, len(batch), ROWS_AT_ONCE):
+                    ids = pieces.encode(batch.iloc[at : at + ROWS_AT_ONCE], split)
+                    yield pd.DataFrame({"ids": ids, "decoded": ["".join(decode_stream(tokens, packed)) for packed in ids]}, dtype=object)
 
         return F.pandas_udf(run, "ids binary, decoded string")(text)
 
