@@ -14,18 +14,25 @@ from courtlake.operators.combine import on_complete_days
 FORM_GAMES = 5
 
 
-def scoring_form(box_scores: DataFrame, game_log: DataFrame, players: DataFrame, games: int = FORM_GAMES) -> DataFrame:
-    """Points of every game a player took part in, and their mean over that game and the ones before it.
+def played_games(box_scores: DataFrame, game_log: DataFrame, with_role: bool = False) -> DataFrame:
+    """``game_id, player_id, day, pts`` of every game a player took part in; ``with_role`` adds ``starts``, whether they were in the first line-up.
 
     Takes the raw box scores and game log. Of several box scores of a player in a game the one that landed last
     counts (then the later day, then more points), so a correction replaces the original. Games without points were not played.
     """
     raw_day = C.day_from_key(F.col("day"))
-    box = box_scores.select(C.lenient_int(F.col("GAME_ID")).alias("game_id"), C.as_int(F.col("PLAYER_ID")).alias("player_id"), "landed_at", raw_day.alias("day"), C.lenient_int(F.col("PTS")).alias("pts"))
+    role = [(F.coalesce("START_POSITION", F.lit("")) != "").alias("starts")] if with_role else []
+    box = box_scores.select(C.lenient_int(F.col("GAME_ID")).alias("game_id"), C.as_int(F.col("PLAYER_ID")).alias("player_id"), "landed_at", raw_day.alias("day"), C.lenient_int(F.col("PTS")).alias("pts"), *role)
     box = on_complete_days(box.where(F.col("game_id").isNotNull()), game_log.select(raw_day.alias("day")))
+    kept = ["day", "pts"] + ["starts"] * with_role
     # A maximum is found in every map task first, so repeats and corrections are hardly shuffled.
-    last = box.groupBy("game_id", "player_id").agg(F.max(F.struct("landed_at", "day", "pts")).alias("last"))
-    played = last.select("game_id", "player_id", "last.day", "last.pts").where(F.col("pts").isNotNull())
+    last = box.groupBy("game_id", "player_id").agg(F.max(F.struct("landed_at", *kept)).alias("last"))
+    return last.select("game_id", "player_id", *(f"last.{name}" for name in kept)).where(F.col("pts").isNotNull())
+
+
+def scoring_form(box_scores: DataFrame, game_log: DataFrame, players: DataFrame, games: int = FORM_GAMES) -> DataFrame:
+    """Points of every game a player took part in (see :func:`played_games`), and their mean over that game and the ones before it."""
+    played = played_games(box_scores, game_log)
     before = Window.partitionBy("player_id").orderBy("day", "game_id").rowsBetween(1 - games, Window.currentRow)
     return played.join(players.select("player_id", "player_name"), "player_id").select(
         "game_id", "player_id", "player_name", "day", "pts", F.avg("pts").over(before).alias(f"avg_last_{games}")

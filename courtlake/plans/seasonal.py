@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.operators import combine, form, history, participation, ratings, teammates
+from courtlake.operators import combine, forecast, form, history, participation, ratings, teammates
 from courtlake.operators.filters import Filters
 from courtlake.plans.season import Season
 from courtlake.schemas import PLAYER_GAMES_COLUMNS
@@ -20,6 +20,8 @@ from courtlake.sources.workspace import new_lake
 SNAPSHOTS = ("player_profiles", "later_profiles")
 # The time range of the date histogram, UTC, both ends included.
 SEASON_RANGE = (dt.date(2024, 10, 1), dt.date(2025, 6, 30))
+# Points are forecast for the games from this day on.
+FORECAST_SINCE = dt.date(2025, 3, 1)
 
 
 def _versions(season: Season) -> DataFrame:
@@ -50,6 +52,12 @@ def scoring_form(spark: SparkSession, folder: str) -> DataFrame:
     return form.scoring_form(season.raw("box_scores"), season.raw("game_log"), season.players())
 
 
+def project_player_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per player and game from March on, beside those expected before the game."""
+    season = Season(spark, folder)
+    return forecast.expected_points(season.raw("box_scores"), season.raw("game_log"), season.players(), FORECAST_SINCE)
+
+
 def scoring_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Mean points per day, week and month of the season under the saved default filters."""
     start, end = SEASON_RANGE
