@@ -26,9 +26,10 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlake.functions.columns import day_key
 from courtlake.operators import combine, diagnostics, normalize
 from courtlake.plans.season import SNAPSHOT_AS_OF, Season
 from courtlake.schemas import RAW_BOX_SCORES, RAW_GAME_LOG, RAW_PLAYER_PROFILES, SERVING_COLUMNS
@@ -68,8 +69,8 @@ class LakePaths:
         return f"{self.serving_root}/{SERVING_TABLE}"
 
 
-def _day_keys(days: Iterable[dt.date] | None) -> list[str] | None:
-    return None if days is None else sorted(d.strftime("%Y%m%d") for d in days)
+def _day_keys(days: Iterable[dt.date] | None) -> list[Column] | None:
+    return None if days is None else [day_key(F.lit(day)) for day in sorted(days)]
 
 
 def land(season: Season, paths: LakePaths, days: Iterable[dt.date] | None = None) -> None:

@@ -96,6 +96,13 @@ def test_first_matching_rule_wins(spark, day, phase):
     assert one(spark, lambda c: C.season_phase(c, DEFAULT_CALENDAR), day, "date") == phase
 
 
+@pytest.mark.parametrize(("day", "key"), [(dt.date(2025, 3, 1), "20250301"), (None, None)])
+def test_day_key_reads_back(spark, day, key):
+    day_column = F.lit(day).cast("date")
+    found = spark.range(1).select(C.day_key(day_column), C.day_from_key(C.day_key(day_column))).first()
+    assert tuple(found) == (key, day)
+
+
 def test_names_and_document_ids_skip_null_parts(spark):
     df = spark.createDataFrame(
         [(" Ari", "Stone ", 1, 2), (None, "Stone", None, 7), (None, None, 3, None)],
