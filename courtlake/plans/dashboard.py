@@ -16,7 +16,7 @@ from courtlake.operators import panels as P
 from courtlake.operators import standings
 from courtlake.operators.aggregates import top_k, top_k_per_group
 from courtlake.operators.filters import Filters
-from courtlake.operators.saved_filters import read_states, tag_states
+from courtlake.operators.saved_filters import tag_states
 from courtlake.plans.season import Season
 from courtlake.sources.workspace import checkpointed
 
@@ -135,13 +135,12 @@ def players_by_country_excluding(spark: SparkSession, folder: str) -> DataFrame:
 def saved_filter_win_goal(spark: SparkSession, folder: str) -> DataFrame:
     """The win goal for every saved filter state, in one pass over the data."""
     season = Season(spark, folder)
-    states_df = season.raw("filter_states")
-    states = read_states(states_df)
+    states = season.raw("filter_states")
     rows = season.player_games().where((F.col("win") == 1) & (F.col("game_type") == "Regular Season"))
     tagged = tag_states(rows, states)
     wins = tagged.groupBy("state_id").agg(F.count_distinct("game_id").alias("wins"))
     # One row per saved state, including states that keep no winning row.
-    every = states_df.select(F.col("state_id").cast("bigint").alias("state_id"))
+    every = states.select(F.col("state_id").cast("bigint").alias("state_id"))
     counted = every.join(wins, "state_id", "left").select("state_id", F.coalesce("wins", F.lit(0)).alias("wins"))
     return counted.select(
         "state_id",
@@ -154,9 +153,8 @@ def saved_filter_win_goal(spark: SparkSession, folder: str) -> DataFrame:
 def saved_filter_points_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The points leaderboard for every saved filter state, in one pass over the data."""
     season = Season(spark, folder)
-    states = read_states(season.raw("filter_states"))
     rows = season.player_games().where(F.col("pts").isNotNull())
-    tagged = tag_states(rows, states).where(F.col("player_name").isNotNull())
+    tagged = tag_states(rows, season.raw("filter_states")).where(F.col("player_name").isNotNull())
     per = tagged.groupBy("state_id", "player_name").agg(F.avg("pts").alias("avg_pts"))
     return top_k_per_group(per, "state_id", "player_name", "avg_pts", P.LEADERBOARD_SIZE)
 

@@ -1,6 +1,7 @@
 """Dashboard laws and brute-force checks of the one-pass jobs."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,14 +31,47 @@ def test_approximate_counts_stay_within_five_percent(spark, odd):
     assert abs(approx_goal - exact_goal) <= 0.05 * exact_goal
 
 
-def test_saved_states_match_one_filter_at_a_time(spark, small):
-    season = Season(spark, small)
-    usage = season.player_games().where(F.col("pts").isNotNull()).cache()
-    states = read_states(season.raw("filter_states"))
-    tagged = tag_states(usage, states, per_pass=7)
-    counted = {r.state_id: r.n for r in tagged.groupBy("state_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for state_id, filters in states[:12]:
-        assert counted.get(state_id, 0) == filters.apply(usage).count()
+def made_up_states(rows, like):
+    """Saved states with every kind of selection, drawn from the values that ``rows`` hold."""
+    dice = random.Random(3)
+    held = {field: [r[field] for r in rows] for field in ("team_name", "game_type", "home_game", "player_name", "height", "country")}
+
+    def some(field):
+        picked = dice.choices(held[field], k=dice.choice([1, 2, 30])) if dice.random() < 0.4 else dice.choice([None, []])
+        return picked + picked[:1] if picked else picked  # a value selected twice counts once
+
+    for number in range(60):
+        age, experience = sorted(dice.choices(range(18, 42), k=2)), sorted(dice.choices(range(0, 20), k=2))
+        period = [dt.datetime(2024, 12, 17), dt.datetime(2025, 2, 1, 12)]
+        made = {
+            "state_id": number,
+            "saved_at": period[0],
+            **{column: some(field) for column, field in zip(("team_names", "game_types", "player_names", "heights", "countries", "home_game"), ("team_name", "game_type", "player_name", "height", "country", "home_game"))},
+            "age_min": age[0],
+            "age_max": age[1],
+            "exp_min": experience[0],
+            "exp_max": experience[1],
+            "period_start": dice.choice([None, period[0]]),
+            "period_end": dice.choice([None, period[1]]),
+        }
+        yield tuple(made[column] for column in like.columns)
+
+
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
+def test_saved_states_match_one_filter_at_a_time(spark, odd, max_broadcast):
+    season = Season(spark, odd)
+    usage = season.player_games().cache()
+    saved = season.raw("filter_states")
+    made = spark.createDataFrame(list(made_up_states(usage.limit(500).collect(), saved)), saved.schema)
+    for states in (saved, made):
+        tagged = tag_states(usage, states, max_broadcast)
+        assert tagged.columns == [*usage.columns, "state_id"]
+        found = {r.state_id: (r.n, r.pts) for r in tagged.groupBy("state_id").agg(F.count("*").alias("n"), F.sum("pts").alias("pts")).collect()}
+        passed = [(state_id, F.when(filters.predicate(), 1)) for state_id, filters in read_states(states)]
+        want = usage.agg(*(F.struct(F.count(ok), F.sum(ok * F.col("pts"))).alias(str(state_id)) for state_id, ok in passed)).first().asDict()
+        assert found == {int(state_id): tuple(both) for state_id, both in want.items() if both[0]}
+        assert len(found) > 10
+    assert tag_states(usage, saved.limit(0), max_broadcast).count() == 0
     usage.unpersist()
 
 
