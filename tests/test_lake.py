@@ -169,6 +169,13 @@ def test_read_serving_aligns_columns(spark, small):
 
 
 def test_refresh_selected_days_leaves_other_days(spark, small):
+def test_bulk_files_are_compressed(spark):
+    path = f"{scratch()}/bulk"
+    S.write_bulk(spark.createDataFrame([("1_2", 3)], "doc_id string, pts int"), path, "index")
+    assert all(f.endswith(".gz") for f in LakeFS(spark).data_files(path))
+    assert [tuple(r) for r in S.read_bulk(spark, path).collect()] == [("1_2", '{"doc_id":"1_2","pts":3}')]
+
+
     lake = scratch()
     from courtlake.plans.pipeline import LakePaths, refresh
 
