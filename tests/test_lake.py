@@ -1,6 +1,7 @@
 """Raw landing, lake tables, compaction and the serving table: round trips and laws."""
 
 import datetime as dt
+import gzip
 import json
 import os
 import tempfile
@@ -49,9 +50,9 @@ def test_landing_keeps_nulls_and_text_byte_for_byte(spark):
     df = spark.createDataFrame(rows, RAW_GAME_LOG)
     R.write_raw(df, path)
     assert bag(R.read_raw(spark, path, RAW_GAME_LOG).collect()) == bag(df.collect())
-    files = [f for f in os.listdir(f"{path}/day=20241217") if f.endswith(".json")]
-    lines = [json.loads(x) for f in files for x in open(f"{path}/day=20241217/{f}", encoding="utf-8")]
-    assert all("MATCHUP" in x for x in lines)
+    files = [f for f in os.listdir(f"{path}/day=20241217") if f.endswith(".json.gz")]
+    lines = [json.loads(x) for f in files for x in gzip.open(f"{path}/day=20241217/{f}", "rt", encoding="utf-8")]
+    assert len(lines) == 2 and all("MATCHUP" in x for x in lines)
 
 
 def test_blank_files_read_as_no_rows(spark):
