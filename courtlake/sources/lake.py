@@ -17,6 +17,8 @@ kept, not deleted, for a retention job to purge.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,10 +161,15 @@ def compact_partitions(spark: SparkSession, path: str, by: str = "day") -> list[
         return []
     staging = fs.fresh_dir(path, STAGING_PREFIX)
     run = staging.rsplit("/", 1)[1][len(STAGING_PREFIX) :]
-    df = spark.read.option("basePath", path).parquet(*[full for _, full in targets])
-    # Hash partitioning by the day puts every row of a day in one task, so the
-    # writer emits exactly one file per day.
-    df.repartition(len(targets), by).write.partitionBy(by).parquet(staging)
+
+    def rewrite(target: tuple[str, str]) -> None:
+        name, full = target
+        spark.read.parquet(full).coalesce(1).write.parquet(f"{staging}/{name}")
+
+    # One task streams the files of a day into the new one, so no row is shuffled or sorted, however large
+    # the day. The days run side by side.
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        list(pool.map(rewrite, targets))
     for name, full in targets:
         _swap(fs, full, f"{path}/{SUPERSEDED_PREFIX}{run}/{name}", f"{staging}/{name}")
     fs.remove_own(staging)

@@ -79,6 +79,17 @@ def test_day_compaction_is_one_file_per_day_and_idempotent(spark, small):
     assert L.compact_partitions(spark, path) == []
 
 
+def test_compaction_shuffles_no_rows(spark):
+    path = f"{scratch()}/formatted/days"
+    rows = spark.range(60).withColumn("day", F.expr("date_add(date'2025-01-01', int(id % 3))"))
+    rows.repartition(4).write.partitionBy("day").parquet(path)
+    next_shuffle = spark.sparkContext._jsc.sc().newShuffleId
+    before = next_shuffle()
+    assert len(L.compact_partitions(spark, path)) == 3
+    assert next_shuffle() == before + 1
+    assert bag(L.read_table(spark, path).collect()) == bag(rows.collect())
+
+
 def test_interrupted_day_swap_rolls_forward(spark, small):
     path = f"{scratch()}/formatted/box_scores"
     rows = Season(spark, small).box_scores().where(F.col("day") == dt.date(2024, 12, 17))
@@ -158,6 +169,13 @@ def test_bulk_documents_parse_back_to_the_rows(spark, small):
         assert body["doc_id"] == r.doc_id and "day" not in body and len(body) == 25
 
 
+def test_bulk_files_are_compressed(spark):
+    path = f"{scratch()}/bulk"
+    S.write_bulk(spark.createDataFrame([("1_2", 3)], "doc_id string, pts int"), path, "index")
+    assert all(f.endswith(".gz") for f in LakeFS(spark).data_files(path))
+    assert [tuple(r) for r in S.read_bulk(spark, path).collect()] == [("1_2", '{"doc_id":"1_2","pts":3}')]
+
+
 def test_read_serving_aligns_columns(spark, small):
     root = f"{scratch()}/serving"
     served = lake_jobs.publish_documents(spark, small)
@@ -170,13 +188,6 @@ def test_read_serving_aligns_columns(spark, small):
 
 
 def test_refresh_selected_days_leaves_other_days(spark, small):
-def test_bulk_files_are_compressed(spark):
-    path = f"{scratch()}/bulk"
-    S.write_bulk(spark.createDataFrame([("1_2", 3)], "doc_id string, pts int"), path, "index")
-    assert all(f.endswith(".gz") for f in LakeFS(spark).data_files(path))
-    assert [tuple(r) for r in S.read_bulk(spark, path).collect()] == [("1_2", '{"doc_id":"1_2","pts":3}')]
-
-
     lake = scratch()
     from courtlake.plans.pipeline import LakePaths, refresh
 
