@@ -79,7 +79,11 @@ def normalize_box_scores(raw: DataFrame, keep_landed_at: bool = False) -> DataFr
     differ anywhere else (a corrected PTS) all stay. With ``keep_landed_at``
     the latest landing time of each row is kept as a bookkeeping column, which
     the serving upsert uses to let the latest correction win.
+
+    Rows are dealt out by player before they are compared. So they travel once for this and for a later join to the players,
+    and no map task holds all rows of its file in memory only to find that hardly any repeats.
     """
+    raw = raw.withColumn("_player", C.as_int(F.col("PLAYER_ID"))).repartition("_player")
     if keep_landed_at:
         rows = distinct_rows_keep_latest(raw, "landed_at")
         extra = [F.col("landed_at")]
@@ -89,7 +93,7 @@ def normalize_box_scores(raw: DataFrame, keep_landed_at: bool = False) -> DataFr
     return rows.select(
         C.lenient_int(F.col("GAME_ID")).alias("game_id"),
         C.as_int(F.col("TEAM_ID")).alias("team_id"),
-        C.as_int(F.col("PLAYER_ID")).alias("player_id"),
+        F.col("_player").alias("player_id"),
         F.col("MIN").alias("min"),
         C.lenient_int(F.col("REB")).alias("reb"),
         C.lenient_int(F.col("AST")).alias("ast"),

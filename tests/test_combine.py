@@ -114,3 +114,15 @@ def test_lenient_casts_never_raise(spark):
     ).withColumn("WEIGHT", F.lit("heavy"))
     row = normalize.normalize_players(bad, dt.date(2025, 6, 7)).first()
     assert row.age is None and row.weight is None
+
+
+def test_box_scores_are_dealt_out_once_for_their_comparison_and_players(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        box = normalize.normalize_box_scores(spark.createDataFrame([], RAW_BOX_SCORES))
+        players = spark.range(9).select(F.col("id").cast("int").alias("player_id"))
+        plan = box.join(players, "player_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2  # one for the box scores, one for the players
