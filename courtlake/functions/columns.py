@@ -119,6 +119,11 @@ def document_id(*keys: Column) -> Column:
     return F.concat_ws("_", *[k.cast("string") for k in keys])
 
 
+def fingerprint(*cols: Column) -> Column:
+    """A 64-bit hash of all values that also tells which of them are NULL."""
+    return F.xxhash64(*[part for c in cols for part in (c.isNull(), c)])
+
+
 def is_number_text(text: Column) -> Column:
     """True when a text reads as a number."""
     return text.try_cast("double").isNotNull()

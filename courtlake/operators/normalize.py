@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions import columns as C
-from courtlake.operators.rows import distinct_rows, distinct_rows_keep_latest, latest_per_key, settle_repeats
+from courtlake.operators.rows import distinct_rows, latest_per_key, settle_repeats
 
 # The season calendar in rule order: (game_type, first day, last day), both
 # days inclusive. The first matching rule wins; dates outside all rules get no
@@ -88,23 +88,22 @@ def normalize_box_scores(raw: DataFrame, keep_landed_at: bool = False, stored: b
     the latest landing time of each row is kept as a bookkeeping column, which
     the serving upsert uses to let the latest correction win.
 
-    Rows are dealt out by player before they are compared. So they travel once for this and for a later join to the players,
-    and no map task holds all rows of its file in memory only to find that hardly any repeats. With ``stored``,
+    Rows travel with their typed columns and a fingerprint of the raw ones, which tells the versions of one player's game
+    apart, and a query that needs few of the typed columns moves only those. They are dealt out by player before they are
+    compared. So they travel once for this and for a later join to the players, and no map task holds all rows of its
+    file in memory only to find that hardly any repeats. With ``stored``,
     for a raw table that is cheap to read again, only rows of players with several rows for a game travel at all.
     """
 
     def compared(rows: DataFrame) -> DataFrame:
-        dealt = rows.repartition("_player")
-        return distinct_rows_keep_latest(dealt, "landed_at") if keep_landed_at else distinct_rows(dealt)
+        keys = ("player_id", "game_id", "min", "_row")
+        same = [F.max(c).alias(c) for c in rows.columns if c not in keys]
+        return rows.repartition("player_id").groupBy(*keys).agg(*same).select(*rows.columns)
 
-    extra = [F.col("landed_at")] if keep_landed_at else []
-    raw = raw.withColumn("_player", C.as_int(F.col("PLAYER_ID")))
-    raw = raw if keep_landed_at else raw.drop("landed_at")
-    rows = settle_repeats(raw, BOX_SCORE_KEYS, compared) if stored else compared(raw)
-    return rows.select(
+    typed = raw.select(
         C.lenient_int(F.col("GAME_ID")).alias("game_id"),
         C.as_int(F.col("TEAM_ID")).alias("team_id"),
-        F.col("_player").alias("player_id"),
+        C.as_int(F.col("PLAYER_ID")).alias("player_id"),
         F.col("MIN").alias("min"),
         C.lenient_int(F.col("REB")).alias("reb"),
         C.lenient_int(F.col("AST")).alias("ast"),
@@ -112,8 +111,11 @@ def normalize_box_scores(raw: DataFrame, keep_landed_at: bool = False, stored: b
         C.lenient_int(F.col("BLK")).alias("blk"),
         C.lenient_int(F.col("PTS")).alias("pts"),
         C.day_from_key(F.col("day")).alias("day"),
-        *extra,
+        *([F.col("landed_at")] if keep_landed_at else []),
+        C.fingerprint(*[F.col(c) for c in raw.columns if c != "landed_at"]).alias("_row"),
     )
+    rows = settle_repeats(typed, ("game_id", "player_id"), compared) if stored else compared(typed)
+    return rows.drop("_row")
 
 
 def latest_profiles(raw: DataFrame) -> DataFrame:

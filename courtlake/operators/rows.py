@@ -22,18 +22,11 @@ MAX_REPEATED_KEYS = 3_000_000
 def distinct_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Rows identical in every column outside ``ignore`` count once.
 
-    Ignored columns are dropped; use :func:`distinct_rows_keep_latest` to keep
-    the latest value of one of them instead.
+    Ignored columns are dropped.
     """
     return df.drop(*ignore).distinct()
 
 
-def distinct_rows_keep_latest(df: DataFrame, latest: str) -> DataFrame:
-    """Rows identical outside ``latest`` count once, keeping the greatest ``latest``."""
-    keys = [c for c in df.columns if c != latest]
-    return df.groupBy(*keys).agg(F.max(latest).alias(latest)).select(*df.columns)
-
-
 def settle_repeats(df: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``settle(df)`` for a ``settle`` that only ever merges rows equal in ``keys``, shuffling few rows.
 

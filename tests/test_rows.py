@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from courtlake.operators import normalize
 from courtlake.operators import rows as R
+from courtlake.schemas import RAW_BOX_SCORES
 from courtlake.sources import lake as L
 from courtlake.sources import serving as S
 
@@ -42,3 +44,16 @@ def test_a_stored_table_is_published_with_the_latest_row_of_each_document(spark,
         got = L.read_table(spark, stored).select("doc_id", "pts").collect()
         assert sorted(map(tuple, got)) == [("1_1", 7), ("2_1", 3)]
         assert bag(got) == bag(L.read_table(spark, moved).select("doc_id", "pts").collect())
+
+
+def test_versions_of_a_box_score_are_told_apart_by_raw_columns_that_do_not_travel(spark):
+    """Made-up versions: equal typed columns, but a value has moved from one raw column to its neighbour."""
+    base = {"GAME_ID": "0022400001", "PLAYER_ID": 7, "TEAM_ID": 1, "MIN": "10:00", "PTS": 3.0, "day": "20241217"}
+    versions = [base | {"FGM": 1.0}, base | {"FGA": 1.0}, base | {"FGM": 1.0}, base | {"PTS": 3.5, "FGM": 1.0}]
+    raw = spark.createDataFrame([tuple(v.get(c) for c in RAW_BOX_SCORES.fieldNames()) for v in versions], RAW_BOX_SCORES)
+    for stored in (False, True):
+        box = normalize.normalize_box_scores(raw, stored=stored)
+        assert [row.pts for row in box.collect()] == [3, 3, 3]
+    plan = normalize.normalize_box_scores(raw).select("day")._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan[plan.index("RepartitionByExpression") :].splitlines()[1]
+    assert "AS day" in dealt and "AS pts" not in dealt and "COMMENT#" not in dealt.split("xxhash64")[0]
