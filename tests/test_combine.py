@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from courtlake.operators import combine, normalize
 from courtlake.schemas import PLAYER_GAMES_COLUMNS, RAW_BOX_SCORES, RAW_GAME_LOG, RAW_PLAYER_PROFILES
 
+from .helpers import bag
+
 T0 = dt.datetime(2024, 12, 18, 4, 0, 0)
 T1 = dt.datetime(2024, 12, 25, 4, 0, 0)
 
@@ -126,3 +128,30 @@ def test_box_scores_are_dealt_out_once_for_their_comparison_and_players(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange hashpartitioning") == 2  # one for the box scores, one for the players
+
+
+def test_rows_of_a_day_lie_together_for_writing(spark):
+    """Without AQE, which would merge these few rows into one task anyway."""
+    days = [dt.date(2024, 12, day) for day in range(1, 9)]
+    box = spark.createDataFrame(
+        [(game, 7, player, None, 1, 2, 3, 4, 5, day) for day in days for game in range(6) for player in (1, 2)],
+        "game_id int, team_id int, player_id int, min string, reb int, ast int, stl int, blk int, pts int, day date",
+    )
+    games = spark.createDataFrame(
+        [(7, "Gulls", "HBG", game, "", "", 9, 1, "", True, day) for day in days for game in range(5)],
+        "team_id int, team_name string, team_abbreviation string, game_id int, game_date string, matchup string, team_pts int,"
+        " win int, game_type string, home_game boolean, day date",
+    )
+    players = spark.createDataFrame(
+        [(1, "Ari Stone", "G", 25, "6-8", 215, "France", 3), (2, "Lee", "G", 25, "6-8", 215, "France", 3)],
+        "player_id int, player_name string, position string, age int, height string, weight int, country string, season_exp int",
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows_together, most in ((12, 1), (5, 3)):
+            together = combine.player_games(box, games, players, parts=combine.day_parts(box, rows_together))
+            tasks = together.select("day", F.spark_partition_id().alias("task")).distinct().groupBy("day").count().collect()
+            assert len(tasks) == len(days) and max(row[1] for row in tasks) <= most
+            assert bag(together.collect()) == bag(combine.player_games(box, games, players).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
