@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from courtlake.operators import normalize
+from courtlake.operators import diagnostics, normalize
 from courtlake.operators import rows as R
 from courtlake.schemas import RAW_BOX_SCORES
 from courtlake.sources import lake as L
@@ -57,3 +57,15 @@ def test_versions_of_a_box_score_are_told_apart_by_raw_columns_that_do_not_trave
     plan = normalize.normalize_box_scores(raw).select("day")._jdf.queryExecution().optimizedPlan().toString()
     dealt = plan[plan.index("RepartitionByExpression") :].splitlines()[1]
     assert "AS day" in dealt and "AS pts" not in dealt and "COMMENT#" not in dealt.split("xxhash64")[0]
+
+
+def test_stale_documents_are_picked_without_moving_whole_rows(spark, monkeypatch):
+    serving = spark.createDataFrame([("1_1", 5), ("1_2", 7), ("2_1", 3), (None, 4)], "doc_id string, pts int")
+    current = spark.createDataFrame([("1_1",), ("2_1",), ("2_1",)], "doc_id string")
+    want = bag([("1_2", 7), (None, 4)])
+    found = diagnostics.stale_documents(serving, current)
+    assert bag(found.collect()) == want
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    # With too many stale documents to send around, the rows are shuffled.
+    monkeypatch.setattr(diagnostics, "MAX_REPEATED_KEYS", 1)
+    assert bag(diagnostics.stale_documents(serving, current).collect()) == want
