@@ -37,7 +37,8 @@ def player_games_as_played(spark: SparkSession, folder: str) -> DataFrame:
     """The player-per-game table with the profile held on the day of the game, written by day and read back."""
     season = Season(spark, folder)
     path = f"{new_lake(spark, 'as-played')}/usage/player_games_as_played"
-    L.write_table(combine.player_games_as_played(season.box_scores(), season.games(), _versions(season)), path)
+    rows = combine.player_games_as_played(season.box_scores(), season.games(), _versions(season), season.day_parts())
+    L.write_table(rows, path, together=True)
     return L.read_table(spark, path).select(*PLAYER_GAMES_COLUMNS, "version")
 
 

@@ -65,6 +65,22 @@ def test_each_box_score_meets_the_version_of_its_day(spark, versions):
     assert {r.day: r.age for r in rows if r.player_id == 2}[days[5]] == 24 and {r.day: r.age for r in rows if r.player_id == 2}[days[6]] == 25
 
 
+def test_rows_as_played_are_dealt_out_by_day_once(spark, versions):
+    days = [dt.date(2025, 6, day) for day in range(1, 5)]
+    box = spark.createDataFrame(
+        [(g, team, player, None, None, None, None, None, 5, day) for day in days for g in (1, 2, None) for team, player in ((10, 1), (11, 2), (None, 2))],
+        "game_id int, team_id int, player_id int, min string, reb int, ast int, stl int, blk int, pts int, day date",
+    )
+    # Game 1 of team 10 is listed twice, game 2 not at all, and keys without a value match nothing.
+    games = spark.createDataFrame(
+        [(team, name, "T", g, "", "", 1, 1, "", True, day) for day in days for team, name, g in ((10, "T", 1), (10, "U", 1), (11, "V", 1), (None, "W", 1), (10, "X", None))],
+        "team_id int, team_name string, team_abbreviation string, game_id int, game_date string, matchup string, team_pts int, win int, game_type string, home_game boolean, day date",
+    )
+    found = combine.player_games_as_played(box, games, versions, combine.day_parts(box, 4))
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert bag(found.collect()) == bag(combine.player_games_as_played(box, games, versions).collect())
+
+
 def solved_directly(games):
     """Ratings from the equations in matrix form; ``games`` are (a, points of a, b, points of b)."""
     teams = sorted({team for a, _, b, _ in games for team in (a, b)})
